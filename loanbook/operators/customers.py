@@ -112,4 +112,5 @@ def link_offsets(offset_loans: DataFrame, deposits: DataFrame) -> DataFrame:
     cols = ["RunTimestamp", "AccountID", "AccountType", "CustomerID"]
     loans_out = offset_loans.select(*cols).join(firsts(deposits), on=key, how="left")
     deps_out = deposits.select(*cols).join(firsts(offset_loans), on=key, how="left")
-    return loans_out.unionByName(deps_out)
+    out = loans_out.unionByName(deps_out)
+    return out.select(*cols, "linked_account", "linked_balance")

@@ -5,7 +5,9 @@ hot group (a run, a custodial customer) would be sorted by a single core. Here
 rows are range-partitioned on (group, order), which splits a large group across
 many partitions; each partition ranks its slice, and each slice adds the row
 count of the earlier slices of its group (a small per-(group, partition) table).
-Equal keys always land in the same partition, so ties are never split.
+Equal keys always land in the same partition, so ties are never split. The
+sliced rows are checkpointed to the shared checkpoint folder, so every row keeps
+its slice even when tasks are re-run.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanbook.session import checkpoint_dir
+
 
 def _sort_exprs(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
@@ -34,7 +38,10 @@ def position_within(df: DataFrame, group: Sequence[str], order: Sequence[Column
     group = list(group)
     sort = [F.col(g).asc_nulls_last() for g in group] + _sort_exprs(order)
     pid = "__slice"
-    sliced = df.repartitionByRange(n, *sort).withColumn(pid, F.spark_partition_id())
+    # The slice id must be the same in both branches below, and range bounds are
+    # sampled; a reliable checkpoint fixes each row's slice once and cuts lineage.
+    checkpoint_dir(spark)
+    sliced = df.repartitionByRange(n, *sort).withColumn(pid, F.spark_partition_id()).checkpoint(eager=True)
     local_w = Window.partitionBy(*group, pid).orderBy(*_sort_exprs(order))
     fn = F.row_number() if ties == "row_number" else F.rank()
     local = sliced.withColumn("__local", fn.over(local_w))

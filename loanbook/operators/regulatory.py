@@ -30,7 +30,8 @@ def exposure_group(df: DataFrame) -> DataFrame:
     return df.withColumn("ExposureGroup", F.when(is_deposit(), F.lit("N/A")).otherwise(grp))
 
 
-def _size_ladder(total):
+def size_class(total: str):
+    """General Corporate size class: > 5M Other, > 1.5M SME Corporate, else SME Retail."""
     t = F.col(total)
     return (F.when(t > 5000000, "General Corporate - Other")
             .when(t > 1500000, "General Corporate - SME Corporate")
@@ -56,7 +57,7 @@ def exposure_class(df: DataFrame, profile: str = SQL) -> DataFrame:
     if "TotalBusinessGroupExposure" in df.columns:
         dep_sub = F.lit(None).cast("string") if profile == SQL else F.lit("Not Applicable")
         df = df.withColumn("ExposureSubClass",
-                           F.when(is_deposit(), dep_sub).otherwise(_size_ladder("TotalBusinessGroupExposure")))
+                           F.when(is_deposit(), dep_sub).otherwise(size_class("TotalBusinessGroupExposure")))
     return df
 
 
@@ -66,7 +67,7 @@ def asset_class(df: DataFrame, profile: str = SQL) -> DataFrame:
     if profile == SQL:
         out = {"RegulatoryAssetClass": F.col("ExposureClass")}
         if "TotalCustomerExposure" in df.columns:
-            out["AssetClassAdvanced"] = F.when(is_loan(), _size_ladder("TotalCustomerExposure"))
+            out["AssetClassAdvanced"] = F.when(is_loan(), size_class("TotalCustomerExposure"))
         return df.withColumns(out)
     grp = F.col("ExposureGroup")
     reg = (F.when((grp == "RETL") & _resi(), "Retail Mortgage")
