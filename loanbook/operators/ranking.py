@@ -46,12 +46,13 @@ def position_within(df: DataFrame, group: Sequence[str], order: Sequence[Column
     fn = F.row_number() if ties == "row_number" else F.rank()
     local = sliced.withColumn("__local", fn.over(local_w))
     counts = sliced.groupBy(*group, pid).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*group).orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
-    cond = [local[g].eqNullSafe(offsets[g]) for g in group] + [local[pid] == offsets[pid]]
+    before = (Window.partitionBy(*group) if group else Window).orderBy(pid) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*[F.col(g).alias(f"__g_{g}") for g in group], F.col(pid).alias("__gp"),
+                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    cond = [F.col(g).eqNullSafe(F.col(f"__g_{g}")) for g in group] + [F.col(pid) == F.col("__gp")]
     joined = local.join(offsets, cond, "inner")
-    keep = [local[c] for c in df.columns]
-    return joined.select(*keep, (offsets["__offset"] + local["__local"]).cast("long").alias(out))
+    return joined.select(*df.columns, (F.col("__offset") + F.col("__local")).cast("long").alias(out))
 
 
 def first_n_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int,
@@ -69,3 +70,31 @@ def first_n_within(df: DataFrame, group: Sequence[str], order: Sequence[Column |
     cands = salted.withColumn("__r", F.row_number().over(w1)).where(F.col("__r") <= n).drop("__r", "__salt")
     w2 = Window.partitionBy(*group).orderBy(*order)
     return cands.withColumn(out, F.row_number().over(w2)).where(F.col(out) <= n)
+
+
+def cumulative_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], sums: dict[str, Column],
+                      partitions: int | None = None) -> DataFrame:
+    """Add running totals: for each name in ``sums``, the sum of its expression over the rows of the group up
+    to and including this row in ``order`` (a total order). Computed in range slices like ``position_within``,
+    so no group is gathered in one task."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    group = list(group)
+    pid = "__slice"
+    base = df.withColumns({f"__v_{k}": v for k, v in sums.items()})
+    sort = [F.col(g).asc_nulls_last() for g in group] + _sort_exprs(order)
+    checkpoint_dir(spark)
+    sliced = base.repartitionByRange(n, *sort).withColumn(pid, F.spark_partition_id()).checkpoint(eager=True)
+    local_w = Window.partitionBy(*group, pid).orderBy(*_sort_exprs(order)) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = sliced.withColumns({f"__l_{k}": F.sum(f"__v_{k}").over(local_w) for k in sums})
+    totals = sliced.groupBy(*group, pid).agg(*[F.sum(f"__v_{k}").alias(f"__t_{k}") for k in sums])
+    before = (Window.partitionBy(*group) if group else Window).orderBy(pid) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, pid, *[F.coalesce(F.sum(f"__t_{k}").over(before), F.lit(0)).alias(f"__o_{k}")
+                                           for k in sums])
+    offsets = offsets.select(*[F.col(g).alias(f"__g_{g}") for g in group], F.col(pid).alias("__gp"),
+                             *[f"__o_{k}" for k in sums])
+    cond = [F.col(g).eqNullSafe(F.col(f"__g_{g}")) for g in group] + [F.col(pid) == F.col("__gp")]
+    joined = local.join(offsets, cond, "inner")
+    return joined.select(*df.columns, *[(F.col(f"__o_{k}") + F.col(f"__l_{k}")).alias(k) for k in sums])
