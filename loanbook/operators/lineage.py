@@ -58,9 +58,13 @@ def lineage_edges(projections: DataFrame, catalog: DataFrame) -> DataFrame:
     proj = projections.select(*EDGE_COLUMNS).distinct()
     explicit = proj.where(F.col("field_name") != "*")
     declared = explicit.select("model", "cte", "field_name").distinct()
-    fields = stage_fields(projections, catalog).withColumnRenamed("stage", "source_cte")
     wild = proj.where((F.col("field_name") == "*") & F.col("source_cte").isNotNull()) \
         .select("model", "cte", "source_cte").distinct()
+    # Fields of a wildcard's source: an earlier stage's fields, or a raw extract's documented columns.
+    raw = raw_fields(catalog).withColumnRenamed("stage", "source_cte")
+    raw_of_model = wild.select("model", "source_cte").distinct().join(raw, "source_cte") \
+        .select("model", "source_cte", "field")
+    fields = stage_fields(projections, catalog).withColumnRenamed("stage", "source_cte").unionByName(raw_of_model)
     expanded = wild.join(fields, ["model", "source_cte"]) \
         .select("model", "cte", F.col("field").alias("field_name"), "source_cte", F.col("field").alias("source_field"))
     expanded = expanded.join(declared, ["model", "cte", "field_name"], "left_anti")

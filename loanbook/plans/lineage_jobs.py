@@ -36,11 +36,13 @@ fields(model, stage, field) AS (
     SELECT model, cte, field_name FROM proj WHERE field_name <> '*'
     UNION SELECT w.model, w.stage, r.field FROM wild w JOIN raw r ON w.src = r.stage
     UNION SELECT w.model, w.stage, f.field FROM wild w JOIN fields f ON f.model = w.model AND f.stage = w.src),
+srcfields AS (SELECT model, stage, field FROM fields
+              UNION SELECT DISTINCT w.model, r.stage, r.field FROM wild w JOIN raw r ON w.src = r.stage),
 edges AS (
     SELECT * FROM proj WHERE field_name <> '*'
     UNION
     SELECT w.model, w.stage AS cte, f.field AS field_name, w.src AS source_cte, f.field AS source_field
-    FROM wild w JOIN fields f ON f.model = w.model AND f.stage = w.src
+    FROM wild w JOIN srcfields f ON f.model = w.model AND f.stage = w.src
     WHERE NOT EXISTS (SELECT 1 FROM proj p WHERE p.model = w.model AND p.cte = w.stage AND p.field_name = f.field))
 """
 
