@@ -33,7 +33,9 @@ def fresh() -> str:
 
 def test_fingerprint_ignores_order_and_counts_repeats(spark):
     df = spark.createDataFrame([("r", "a", None), ("r", "b", ""), ("r", "c", "x")], "RunTimestamp string, k string, v string")
-    fp = lambda d: qa.table_fingerprint(d, "t").first()["fingerprint"]
+    def fp(d):
+        return qa.table_fingerprint(d, "t").first()["fingerprint"]
+
     base = fp(df)
     assert fp(df.repartition(3).orderBy(F.desc("k"))) == base
     assert fp(df.unionByName(df.limit(1))) != base
