@@ -4,6 +4,7 @@ account snapshot merged run by run, and per-run CSV publication."""
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,7 +128,7 @@ def write_run_extracts(spark: SparkSession, root: str, out: str | None = None) -
     table's delivered columns in order, repeats written once; rewriting a run replaces its files.
     Returns rows and columns written per run and table."""
     out = out or output_dir(spark, "extracts")
-    stats = []
+    stats, writes = [], []
     for t in tb.EXTRACT_TABLES:
         df = tb.read_table(spark, root, t)
         cols = [f.name for f in tb.SCHEMAS[t].fields if f.name in df.columns]
@@ -139,8 +140,12 @@ def write_run_extracts(spark: SparkSession, root: str, out: str | None = None) -
         counts.write.mode("overwrite").parquet(path)
         counts = spark.read.parquet(path)
         for (run,) in counts.select("RunTimestamp").collect():
-            write_extract(rows.where(F.col("RunTimestamp") == run), os.path.join(out, run, f"{t}.csv"))
+            writes.append((rows.where(F.col("RunTimestamp") == run), os.path.join(out, run, f"{t}.csv")))
         stats.append(counts)
+    # One Spark job per (run, table) folder; the jobs are independent, so they are submitted concurrently.
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for f in [pool.submit(write_extract, df, path) for df, path in writes]:
+            f.result()
     result = stats[0]
     for s in stats[1:]:
         result = result.unionByName(s)
