@@ -72,8 +72,11 @@ def all_sides(product: str) -> dict[str, list[str]]:
     return s
 
 
-def loan_fields(df: DataFrame) -> DataFrame:
-    """All per-row loan fields of the warehouse profile, in dependency order."""
+def loan_fields(df: DataFrame, through: str = "all") -> DataFrame:
+    """All per-row loan fields of the warehouse profile, in dependency order.
+
+    ``through="credit"`` stops after exposure, loss, stage, impairment, arrears and grade
+    fields, for jobs that need nothing later (a shorter plan to build)."""
     S = acc.SQL
     df = acc.tenor_fields(df, S)
     df = acc.vintage(df, S)
@@ -96,6 +99,8 @@ def loan_fields(df: DataFrame) -> DataFrame:
     df = cr.impairment(df, S)
     df = cr.delinquency(df, S)
     df = cr.risk_grade(df)
+    if through == "credit":
+        return df
     df = reg.exposure_group(df)
     df = reg.exposure_class(df, S)
     df = reg.asset_class(df, S)
@@ -155,8 +160,9 @@ def deposit_fields(df: DataFrame) -> DataFrame:
     return df
 
 
-def loan_core(spark: SparkSession, root: str, sides: dict[str, list[str]] | None = None) -> DataFrame:
-    return loan_fields(loan_rows(spark, root, sides))
+def loan_core(spark: SparkSession, root: str, sides: dict[str, list[str]] | None = None,
+              through: str = "all") -> DataFrame:
+    return loan_fields(loan_rows(spark, root, sides), through)
 
 
 def deposit_core(spark: SparkSession, root: str, sides: dict[str, list[str]] | None = None) -> DataFrame:

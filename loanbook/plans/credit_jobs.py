@@ -20,7 +20,7 @@ CORE = f"WITH {q.loan_core_cte()}\n"
 
 def exposure_at_default(spark: SparkSession, root: str) -> DataFrame:
     """Exposure at default, net credit exposure, off-balance amounts and total account exposure of loans."""
-    df = core.loan_core(spark, root, core.PARAMS)
+    df = core.loan_core(spark, root, core.PARAMS, through="credit")
     return df.select(*KEYS, "InterestNotBoughtToAccount", "ExposureAtDefault", "ExposureNetCredit", "OffBalAmount",
                      "CreditConversionFactor", "CreditExposureAmount", "TotalAccountExposure")
 
@@ -36,7 +36,7 @@ FROM lc
 
 def expected_credit_loss(spark: SparkSession, root: str) -> DataFrame:
     """Probability of default, loss given default, exposure at default and expected credit loss of loans."""
-    df = core.loan_core(spark, root, core.PARAMS)
+    df = core.loan_core(spark, root, core.PARAMS, through="credit")
     return df.select(*KEYS, "PD", "LGD", "ExposureAtDefault", "ExpectedCreditLoss")
 
 
@@ -47,7 +47,7 @@ SELECT RunTimestamp, AccountID, PD, LGD, EAD AS ExposureAtDefault, PD * LGD * EA
 
 def ecl_stage_allocation(spark: SparkSession, root: str) -> DataFrame:
     """Impairment stage from days past due, and the loss, PD and LGD split into per-stage columns."""
-    df = core.loan_core(spark, root, core.PARAMS)
+    df = core.loan_core(spark, root, core.PARAMS, through="credit")
     return df.select(*KEYS, "StageOfECL", "Stage1ECL", "Stage2ECL", "Stage3ECL", "Stage1PD", "Stage2PD", "Stage3PD",
                      "Stage1LGD", "Stage2LGD", "Stage3LGD")
 
@@ -67,7 +67,7 @@ SELECT RunTimestamp, AccountID, StageOfECL, {_stage_cols()} FROM lc
 
 def ecl_by_stage(spark: SparkSession, root: str) -> DataFrame:
     """What is the expected credit loss of the loan book, by run and impairment stage: loans, exposure and loss."""
-    df = core.loan_core(spark, root, core.PARAMS)
+    df = core.loan_core(spark, root, core.PARAMS, through="credit")
     return (df.groupBy("RunTimestamp", "StageOfECL")
             .agg(F.count(F.lit(1)).alias("loans"), F.sum("ExposureAtDefault").alias("total_ead"),
                  F.sum("ExpectedCreditLoss").alias("total_ecl"),
@@ -83,7 +83,7 @@ FROM lc GROUP BY RunTimestamp, StageOfECL
 
 def impairment_classes(spark: SparkSession, root: str) -> DataFrame:
     """Impaired flag, impaired net loss and defaulted exposure class of loans."""
-    df = core.loan_core(spark, root, core.PARAMS)
+    df = core.loan_core(spark, root, core.PARAMS, through="credit")
     return df.select(*KEYS, "ImpairedFlag", "ImpairedNet", "DefaultedExposureClass")
 
 
