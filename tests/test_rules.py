@@ -162,3 +162,27 @@ def test_deposit_warehouse_rules(spark):
     assert r["ExposureAtDefault"] == 0.0 and r["ExpectedCreditLoss"] == 0.0
     assert r["LGD"] == pytest.approx(0.16) and r["StageOfECL"] == 0
     assert r["LiquidityBucket"] == "Short" and r["Term"] == 0
+
+
+def test_frame_profile_boundaries(spark):
+    rows = [loan_row(AccountID=1, AccountBalance=0.0), loan_row(AccountID=2, MarketValue=None),
+            loan_row(AccountID=3, ArrearsDays=90, ArrearsAmount=10.0), loan_row(AccountID=4, ArrearsDays=91,
+                                                                                ArrearsAmount=10.0),
+            loan_row(AccountID=5, ArrearsDays=None, ArrearsAmount=None)]
+    df = loans_df(spark, rows)
+    bands = {r["AccountID"]: r["LVRBand"] for r in acc.lvr_band(acc.loan_to_value(df, acc.FRAME), acc.FRAME).collect()}
+    assert bands[1] is None and bands[2] is None
+    sql_bands = {r["AccountID"]: r["LVRBand"] for r in acc.lvr_band(acc.loan_to_value(df)).collect()}
+    assert sql_bands[1] == "0 to <= 5%" and sql_bands[2] == ">100%"
+    frame = cr.impairment(cr.delinquency(df.withColumn("InterestNotBoughtToAccount", F.lit(0.0)), acc.FRAME),
+                          acc.FRAME)
+    got = {r["AccountID"]: (r["ImpairedFlag"], r["ArrearsBucket"]) for r in frame.collect()}
+    assert got[3][0] is False and got[4][0] is True and got[5][1] == "0"
+    sql = {r["AccountID"]: r["ArrearsBucket"] for r in cr.delinquency(df).collect()}
+    assert sql[5] == "90+"
+
+
+def test_frame_monthly_rate_compounds(spark):
+    df = acc.periodic_rates(loans_df(spark, [loan_row(InterestRate=12.0)]), acc.FRAME).first()
+    assert df["MonthlyRate"] == pytest.approx(1.12 ** (1 / 12) - 1)
+    assert acc.periodic_rates(loans_df(spark, [loan_row(InterestRate=12.0)])).first()["MonthlyRate"] == pytest.approx(0.01)
