@@ -34,3 +34,8 @@ def row_key(*others: str) -> list[Column]:
         F.xxhash64(*parts, whole_text()).alias("key_high"),
         F.xxhash64(F.lit(1), *parts, whole_text()).alias("key_low"),
     ]
+
+
+def row_count_blocks(table: DataFrame, block: int) -> int:
+    """Into how many blocks of about ``block`` rows a table falls, at least 1."""
+    return max(1, -(-table.count() // block))
