@@ -165,6 +165,12 @@ def mix_sources(
     )
 
 
+def taken_documents(docs: DataFrame) -> DataFrame:
+    """The documents that a mix takes, each as often as it takes them, with their own columns alone."""
+    mixed = mix_sources(docs.select(packed(docs).alias("row"), "doc_id", "text", "source"))
+    return mixed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words of each document that a mix with source weights 5, 2 and 1 takes, with its source's size and target."""
     mixed = mix_sources(read_table(spark, root, "documents"))

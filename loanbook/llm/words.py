@@ -1,7 +1,7 @@
 """Hashed words and shingles of whole texts, taken from Arrow string columns without Python strings.
 
 A word is a longest run of bytes other than space, tab, line feed, vertical tab,
-form feed and carriage return; letters A to Z count as lower case. Its hash is a
+form feed and carriage return. Its hash is a
 polynomial over its bytes modulo 2**64, read off running sums, so that the work per
 text is a few passes over its bytes however long the text or its words are.
 """
@@ -21,7 +21,8 @@ _BLOCK = 1 << 22
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(1, 257, dtype=np.uint64)
+_EXACT = np.arange(1, 257, dtype=np.uint64)
+_LOWER = _EXACT.copy()
 _LOWER[65:91] += np.uint64(32)
 
 
@@ -72,8 +73,12 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         at = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each word in reading order, its first byte's place, and the offsets of the rows into the words."""
+def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each word in reading order, its first byte's place, and the offsets of the rows into the words.
+
+    With ``lower``, letters A to Z count as lower case.
+    """
+    values = _LOWER if lower else _EXACT
     hashes, places = [], []
     for at, end in _pieces(data, offsets):
         part = data[at:end]
@@ -88,7 +93,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
         ends = np.flatnonzero(after & ~space) + 1
         up, down = _powers(max(_PIECE, 1 << (len(part) - 1).bit_length()))
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_LOWER[part] * up[: len(part)], out=sums[1:])
+        np.cumsum(values[part] * up[: len(part)], out=sums[1:])
         hashes.append(mix((sums[ends] - sums[starts]) * down[starts]))
         places.append(starts + at)
     if not hashes:
@@ -109,7 +114,7 @@ def joined(hashes: np.ndarray, length: int) -> np.ndarray:
 def shingles(column: pa.Array | pa.ChunkedArray, length: int = 5) -> Iterator[np.ndarray]:
     """The shingle hashes of each row in reading order, repeats kept.
 
-    A text of fewer words than a shingle has one shingle of all its words; a text
+    Words are compared in lower case. A text of fewer words than a shingle has one shingle of all its words; a text
     without words has none.
     """
     for _, data, offsets in text_blocks(column):
