@@ -64,25 +64,6 @@ def ladder(value: ColumnOrName, cuts: Sequence[tuple[float, str]], otherwise: st
     return expr.otherwise(F.lit(otherwise))
 
 
-def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Days from start to end (end - start)."""
-    return F.datediff(col(end), col(start))
-
-
-def round_half_away(x: ColumnOrName, scale: int = 0) -> Column:
-    """Round halves away from zero (SQL ROUND)."""
-    return F.round(col(x), scale)
-
-
-def round_half_even(x: ColumnOrName, scale: int = 0) -> Column:
-    return F.bround(col(x), scale)
-
-
-def md5_hex(*parts: ColumnOrName, sep: str = "|") -> Column:
-    """Lower-case hex MD5 of the parts joined by ``sep`` (values in their string form)."""
-    return F.md5(F.concat_ws(sep, *[col(p).cast("string") for p in parts]))
-
-
 def md5_prefix_int(text: ColumnOrName) -> Column:
     """Integer value of the first 8 hex digits of the MD5 of ``text``."""
     return F.conv(F.substring(F.md5(col(text).cast("string")), 1, 8), 16, 10).cast("long")

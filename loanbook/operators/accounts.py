@@ -201,14 +201,17 @@ def apply_percentages(df: DataFrame, profile: str = SQL) -> DataFrame:
     """AdvanceAmount, CashbackAmount and AllocatedCashCollateral from the parameter percentages.
 
     Loans pledge |balance| x CollateralPct; sql deposits balance x CollateralPct, frame deposits 0.
-    NULL percentages stay NULL.
+    NULL percentages stay NULL. frame pays cashback on variable-rate loans only, 0 otherwise.
     """
     b = F.col("AccountBalance")
     coll = F.when(is_loan(), F.abs(b) * F.col("CollateralPct"))
     coll = coll.otherwise(b * F.col("CollateralPct") if profile == SQL else F.lit(0.0))
+    cashback = b * F.col("CashbackPct")
+    if profile == FRAME:
+        cashback = F.when(is_loan() & (F.col("InterestRateType") == "Variable"), cashback).otherwise(F.lit(0.0))
     return df.withColumns({
         "AdvanceAmount": b * F.col("AdvancePct"),
-        "CashbackAmount": b * F.col("CashbackPct"),
+        "CashbackAmount": cashback,
         "AllocatedCashCollateral": coll,
     })
 
@@ -269,10 +272,3 @@ def project_balance(df: DataFrame, shock_col: str | None = None) -> DataFrame:
     nxt = F.when(is_deposit(), dep_next).otherwise(loan_next)
     return df.withColumn("BalanceNextMonth", F.when(b.isNotNull(), F.bround(nxt, 2)))
 
-
-__all__ = [
-    "SQL", "FRAME", "RESIDENTIAL", "COMMERCIAL", "is_deposit", "is_loan", "classify_product", "periodic_rates",
-    "rate_bucket", "tenor_fields", "vintage", "relationship_years", "loan_to_value", "lvr_band", "annuity",
-    "repayments", "balances", "apply_percentages", "accrue_interest", "affordability", "project_balance",
-    "clip", "nz",
-]

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.expr import div, floor_at, trim_upper
 
-MAX_SCENARIOS = 10_000
-
 BREAKDOWN_DIMENSIONS = ["RegulatoryAssetClass", "ExposureGroup", "GeographicRegion", "Vintage"]
 
 
@@ -54,17 +52,14 @@ def portfolio_sums(components: DataFrame, by: Sequence[str] = ("RunTimestamp",),
 def capital_measures(sums: DataFrame, scenarios: DataFrame, by: Sequence[str] = ("RunTimestamp",)) -> DataFrame:
     """The thirteen capital measures for every (run, scenario).
 
-    Both inputs are aggregates: one row per run and one per scenario, so the
-    scenario table is broadcast (its size is checked) and paired with every run.
+    Both inputs are aggregates, one row per run and one per scenario; pairing each run
+    with each scenario is the purpose.
     """
-    n = scenarios.count()
-    if n > MAX_SCENARIOS:
-        raise ValueError(f"{n} scenarios exceed the broadcast bound of {MAX_SCENARIOS}")
     sc = scenarios.select(
         F.col("name").alias("scenario"), "cet1", "at1", "tier2", "min_total_cap_ratio", "ccb",
         F.coalesce("ccyb", F.lit(0.0)).alias("ccyb"), F.coalesce("dsib", F.lit(0.0)).alias("dsib"),
         F.coalesce("pillar2", F.lit(0.0)).alias("pillar2"), "stress_multiplier", "use_stress_addon")
-    grid = sums.crossJoin(F.broadcast(sc))
+    grid = sums.crossJoin(sc)
     m = F.col("stress_multiplier")
     addon = F.coalesce(F.col("use_stress_addon") & (m > 0), F.lit(False))
     rwa = F.when(addon, F.col("RWA_Unstressed") * (1.0 + m)).otherwise(F.col("RWA_Unstressed"))
@@ -134,6 +129,3 @@ def top_groups(breakdown: DataFrame, n: int = 10, by: Sequence[str] = ("RunTimes
     ranked = breakdown.withColumn("rank_in_dimension", F.row_number().over(w))
     return ranked.where(F.col("rank_in_dimension") <= n).select(
         *by, "dimension", F.col("rank_in_dimension").cast("int"), "group_value", "RWA_Total", "RWA_Density")
-
-
-__all__ = ["rwa_components", "portfolio_sums", "capital_measures", "rwa_breakdown", "top_groups", "floor_at"]

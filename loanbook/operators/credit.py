@@ -69,8 +69,7 @@ def off_balance(df: DataFrame, profile: str = SQL) -> DataFrame:
     df = df.withColumn("CapitalOffBalanceAmount", F.col("OffBalAmount") + F.coalesce(cash, F.lit(0.0)))
     return df.withColumns({
         "CreditExposureAmount": F.col("CapitalOffBalanceAmount") * F.col("CreditConversionFactor"),
-        "CreditExposureAmountCashback": F.lit(0.0),
-        "CashbackExposure": 0.4 * F.coalesce(cash, F.lit(0.0)),
+        "CreditExposureAmountCashback": 0.4 * F.coalesce(cash, F.lit(0.0)),
         "TotalAccountExposure": F.when(dep, pr).otherwise(avail + pr + floor_at(F.coalesce(adv, F.lit(0.0)), 0.0)),
     })
 
@@ -191,7 +190,7 @@ def impairment(df: DataFrame, profile: str = SQL) -> DataFrame:
     cls = (F.when(~impaired, F.lit(None))
            .when(resi, "Defaulted Resi Property")
            .when(big, "Other Defaulted Property > 0.2")
-           .when(~resi & ~big, "Other Defaulted Property < 0.2"))
+           .when(~resi & (F.col("AccountProvision") == 0) & ((b - inb) >= 0), "Other Defaulted Property < 0.2"))
     return df.withColumn("DefaultedExposureClass", cls)
 
 

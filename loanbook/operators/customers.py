@@ -2,9 +2,9 @@
 
 Customer totals are computed with ``groupBy`` (partial aggregation before the
 shuffle, so a custodial customer holding a tenth of all rows costs one small
-partial row per task) and joined back on the customer key; AQE's skew join
-splits the hot key's rows on the account side. Windows over a customer would
-instead sort the whole hot customer in one task.
+partial row per task). They are dealt out once more before they are joined back,
+so that both sides of the join are plain shuffles and AQE can split the hot
+customer's rows. Windows over a customer would instead sort all of them in one task.
 
 A customer group is ``(RunTimestamp, CustomerID)``, plus ``product_table`` in the
 warehouse profile, whose windows stay within one product. The run is part of
@@ -23,9 +23,12 @@ from loanbook.operators.ranking import position_within
 
 
 def attach_group_measures(df: DataFrame, group: Sequence[str], measures: dict) -> DataFrame:
-    """Aggregate ``measures`` per group and join them back to every row of the group."""
+    """Aggregate ``measures`` per group and join them back to every row of the group.
+
+    Without ``rebalance``, the join would reuse the partitioning of the aggregation, and
+    Spark could not split a group that holds a large part of the rows."""
     group = list(group)
-    agg = df.groupBy(*group).agg(*[expr.alias(name) for name, expr in measures.items()])
+    agg = df.groupBy(*group).agg(*[expr.alias(name) for name, expr in measures.items()]).hint("rebalance")
     return df.join(agg, on=group, how="left")
 
 
@@ -35,7 +38,7 @@ def customer_exposure(df: DataFrame, group: Sequence[str] = ("product_table", "R
     df = attach_group_measures(df, group, {
         "TotalCustomerExposure": F.sum("AccountBalance"),
         "__tge": F.sum("TotalAccountExposure"),
-        "group_accounts": F.count_distinct("AccountID"),
+        "group_accounts": F.count("AccountID"),
     })
     dep = is_deposit()
     return df.withColumns({
@@ -107,7 +110,7 @@ def link_offsets(offset_loans: DataFrame, deposits: DataFrame) -> DataFrame:
     def firsts(d: DataFrame) -> DataFrame:
         return d.groupBy(*key).agg(
             F.min("AccountID").alias("linked_account"),
-            F.min_by("AccountBalance", "AccountID").alias("linked_balance"))
+            F.min_by("AccountBalance", "AccountID").alias("linked_balance")).hint("rebalance")
 
     cols = ["RunTimestamp", "AccountID", "AccountType", "CustomerID"]
     loans_out = offset_loans.select(*cols).join(firsts(deposits), on=key, how="left")

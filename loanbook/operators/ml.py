@@ -19,7 +19,7 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, IsotonicRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -86,15 +86,19 @@ def usable_features(df: DataFrame, selected: Sequence[str]) -> tuple[list[str],
 
 def prepare_features(num: Sequence[str], txt: Sequence[str], encoding: str = "onehot", scale: bool = True,
                      out: str = "features") -> Pipeline:
-    """Median-filled (and optionally scaled, not centred) numbers plus strings with NULL as their own
-    category, encoded one-hot or as ordinal codes; unseen categories are tolerated."""
+    """Median-filled (and optionally scaled, not centred) numbers plus strings with NULL as the most
+    frequent value of the training rows, encoded one-hot or as ordinal codes; unseen categories are tolerated."""
     stages = []
     num_out = [f"__n_{c}" for c in num]
     if num:
         stages.append(Imputer(inputCols=list(num), outputCols=num_out, strategy="median"))
     idx_out = [f"__i_{c}" for c in txt]
-    for c, o in zip(txt, idx_out):
-        stages.append(StringIndexer(inputCol=c, outputCol=o, handleInvalid="keep", stringOrderType="frequencyDesc"))
+    for c in txt:
+        stages.append(StringIndexer(inputCol=c, outputCol=f"__j_{c}", handleInvalid="keep",
+                                    stringOrderType="frequencyDesc"))
+    if txt:  # code 0 is the most frequent value
+        filled = ", ".join(f"IF(`{c}` IS NULL, 0D, `__j_{c}`) AS `__i_{c}`" for c in txt)
+        stages.append(SQLTransformer(statement=f"SELECT *, {filled} FROM __THIS__"))
     parts = []
     if num:
         stages.append(VectorAssembler(inputCols=num_out, outputCol="__num", handleInvalid="keep"))
@@ -114,9 +118,10 @@ def prepare_features(num: Sequence[str], txt: Sequence[str], encoding: str = "on
     return Pipeline(stages=stages)
 
 
-def fill_strings(df: DataFrame, txt: Sequence[str]) -> DataFrame:
-    """NULL strings become an explicit category, so indexing never drops rows."""
-    return df.fillna({c: "__missing__" for c in txt}) if txt else df
+def bucket_strings(df: DataFrame, columns: Sequence[str], buckets: int = 32) -> DataFrame:
+    """Strings of many different values as the number of a hash bucket, so that encoders stay bounded; NULL stays."""
+    codes = {c: F.when(F.col(c).isNotNull(), F.pmod(F.xxhash64(c), F.lit(buckets)).cast("string")) for c in columns}
+    return df.withColumns(codes) if codes else df
 
 
 def fit_regressor(train: DataFrame, num, txt, label: str, kind: str = "gbt", seed: int = 7, **params) -> PipelineModel:
@@ -129,13 +134,13 @@ def fit_regressor(train: DataFrame, num, txt, label: str, kind: str = "gbt", see
         est = GBTRegressor(labelCol=label, featuresCol="features", seed=seed, maxIter=params.get("maxIter", 40),
                            maxDepth=params.get("maxDepth", 5), stepSize=params.get("stepSize", 0.1),
                            maxBins=params.get("maxBins", 64))
-    return Pipeline(stages=[*prep.getStages(), est]).fit(fill_strings(train, txt))
+    return Pipeline(stages=[*prep.getStages(), est]).fit(train)
 
 
 def fit_tree_classifier(train: DataFrame, num, txt, label: str, max_depth: int = 6, seed: int = 7) -> PipelineModel:
     prep = prepare_features(num, txt, encoding="ordinal", scale=False)
     est = DecisionTreeClassifier(labelCol=label, featuresCol="features", maxDepth=max_depth, seed=seed, maxBins=64)
-    return Pipeline(stages=[*prep.getStages(), est]).fit(fill_strings(train, txt))
+    return Pipeline(stages=[*prep.getStages(), est]).fit(train)
 
 
 def fit_boosted_classifier(train: DataFrame, num, txt, label: str, seed: int = 7, max_iter: int = 60,
@@ -150,16 +155,16 @@ def fit_boosted_classifier(train: DataFrame, num, txt, label: str, seed: int = 7
         est = est.setValidationIndicatorCol(validation)
     if weight:
         est = est.setWeightCol(weight)
-    return Pipeline(stages=[*prep.getStages(), est]).fit(fill_strings(train, txt))
+    return Pipeline(stages=[*prep.getStages(), est]).fit(train)
 
 
 def fit_network(train: DataFrame, num, txt, label: str, seed: int = 7, max_iter: int = 100) -> PipelineModel:
     """Feed-forward network with hidden layers of 128 and 64 units and a two-class output."""
-    prep = prepare_features(num, txt, encoding="onehot", scale=True).fit(fill_strings(train, txt))
-    width = len(prep.transform(fill_strings(train, txt).limit(1)).first()["features"])
+    prep = prepare_features(num, txt, encoding="onehot", scale=True).fit(train)
+    width = len(prep.transform(train.limit(1)).first()["features"])
     est = MultilayerPerceptronClassifier(labelCol=label, featuresCol="features", layers=[width, 128, 64, 2],
                                          seed=seed, maxIter=max_iter, blockSize=128)
-    model = est.fit(prep.transform(fill_strings(train, txt)))
+    model = est.fit(prep.transform(train))
     return PipelineModel(stages=[*prep.stages, model])
 
 
@@ -193,11 +198,12 @@ def isotonic_calibration(scored: DataFrame, fold: Column, label: str = "label",
 
 
 def kmeans_segments(df: DataFrame, features: Sequence[str], k: int = 6, starts: int = 5, seed: int = 7):
-    """k-means on features scaled by their sample standard deviation (no centring; zero deviation left
+    """k-means on features, NULLs read as 0, scaled by their sample standard deviation (no centring; zero deviation left
     unscaled), best within-cluster sum of squares of ``starts`` runs. Returns (model, scaled rows, std)."""
+    df = df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in features})
     std = df.agg(*[F.stddev_samp(c).alias(c) for c in features]).first()
     scale = {c: (float(std[c]) if std[c] and std[c] > 0 else 1.0) for c in features}
-    scaled = df.withColumns({f"__s_{c}": F.coalesce(F.col(c), F.lit(0.0)) / F.lit(scale[c]) for c in features})
+    scaled = df.withColumns({f"__s_{c}": F.col(c) / F.lit(scale[c]) for c in features})
     scaled = VectorAssembler(inputCols=[f"__s_{c}" for c in features], outputCol="features").transform(scaled)
     best, best_cost = None, None
     for s in range(starts):
@@ -274,37 +280,37 @@ def forest_kernels():
 
 
 def isolation_forest(df: DataFrame, features: Sequence[str], key: Sequence[str], trees: int = 100,
-                     max_samples: int = 100_000, seed: int = 7) -> DataFrame:
+                     samples: int = 256, seed: int = 7) -> DataFrame:
     """anomaly_score = 2^(-E[h(x)] / c(psi)) in (0, 1], higher meaning more isolated; NULL features read as 0.
 
-    Each tree's subsample is drawn by hashing the row key with the tree number, so a
-    row joins a tree's sample independently of partitioning; each tree is grown in its
-    own pandas task, and rows with identical features get identical scores.
+    Each tree grows on about ``samples`` rows, drawn by hashing the row key with the tree
+    number and all used, so results do not depend on partitioning; psi is the mean size of
+    the samples drawn. Each tree is grown in its own pandas task, and rows with identical
+    features get identical scores.
     """
     feats = list(features)
     vals = df.select(*key, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in feats])
     n = vals.count()
-    psi = max(2, min(max_samples, n))
-    rate = psi / max(n, 1)
+    rate = min(1.0, samples / max(n, 1))
     h = F.xxhash64(*[F.col(k) for k in key], F.lit(seed))
     picks = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)),
-                     lambda t: (F.pmod(F.xxhash64(h, t), F.lit(1_000_000)) < F.lit(int(rate * 1_000_000) or 1)))
+                     lambda t: (F.pmod(F.xxhash64(h, t), F.lit(1 << 40)) < F.lit(int(rate * (1 << 40)))))
     sample = vals.select(F.explode(picks).alias("tree"), *feats)
-    height = int(np.ceil(np.log2(psi)))
     c_factor, grow_tree, path_lengths = forest_kernels()
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         t = int(pdf["tree"].iloc[0])
-        x = pdf[feats].to_numpy(dtype=float)[:psi]
+        x = pdf.sort_values(feats)[feats].to_numpy(dtype=float)
+        height = int(np.ceil(np.log2(max(len(x), 2))))
         f, th, le, ri, ad = grow_tree(x, np.random.default_rng(seed * 1000 + t), height)
-        return pd.DataFrame({"tree": [t], "feat": [f.tolist()], "thr": [th.tolist()], "left": [le.tolist()],
+        return pd.DataFrame({"tree": [t], "n": [len(x)], "feat": [f.tolist()], "thr": [th.tolist()], "left": [le.tolist()],
                              "right": [ri.tolist()], "adj": [ad.tolist()]})
 
-    schema = "tree int, feat array<int>, thr array<double>, left array<int>, right array<int>, adj array<double>"
-    forest = sample.groupBy("tree").applyInPandas(fit, schema).collect()
+    schema = "tree int, n long, feat array<int>, thr array<double>, left array<int>, right array<int>, adj array<double>"
+    forest = sample.groupBy("tree").applyInPandas(fit, schema).orderBy("tree").collect()
     model = [(np.array(r["feat"], np.int32), np.array(r["thr"]), np.array(r["left"], np.int32),
               np.array(r["right"], np.int32), np.array(r["adj"])) for r in forest]
-    norm = c_factor(psi)
+    norm = c_factor(float(np.mean([r["n"] for r in forest]))) if forest else 0.0
     bmodel = df.sparkSession.sparkContext.broadcast(model)
 
     def score(batches):

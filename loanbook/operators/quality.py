@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -257,15 +257,16 @@ def catalog_drift(catalog: DataFrame) -> DataFrame:
     return out.select("snapshot", "node", "change", n_changed.cast("long").alias("changed_columns"))
 
 
-def validate_portfolio(loans: DataFrame, allow_business_gt_80: bool = False, strict: bool = False) -> DataFrame:
+def validate_portfolio(loans: DataFrame, allow_business_gt_80: bool = False, strict: bool = False,
+                       lvr: Column | None = None) -> DataFrame:
     """Violations per run of the loan-book rules: LVR outside [0, 1.5], and business loans above 0.80 unless
-    allowed. NULL LVR passes. Every run gets both rules, zero counts included. ``strict`` raises
+    allowed. LVR is balance over market value unless ``lvr`` gives it. NULL LVR passes. Every run gets both rules, zero counts included. ``strict`` raises
     ``ValueError`` when any rule has violations (only the small per-run result reaches the driver)."""
     required = ["AccountBalance", "AccountID", "AccountType", "MarketValue", "RunTimestamp"]
     missing = [c for c in required if c not in loans.columns]
     if missing:
         raise ValueError(f"missing required columns: {missing}")
-    lvr = div("AccountBalance", "MarketValue")
+    lvr = div("AccountBalance", "MarketValue") if lvr is None else lvr
     out_of_range = F.coalesce((lvr < 0) | (lvr > 1.5), F.lit(False))
     biz = F.coalesce((F.col("AccountType") == "Business Loan") & (lvr > 0.80), F.lit(False))
     if allow_business_gt_80:

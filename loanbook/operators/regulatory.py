@@ -172,7 +172,7 @@ def transfer_pricing(df: DataFrame, profile: str = SQL) -> DataFrame:
         irr = rate
     else:
         term = F.col("Term")
-        irr = rate / (1.0 + F.when(term == 0, F.lit(1)).otherwise(term))
+        irr = div(rate, 1.0 + F.when(term == 0, F.lit(1)).otherwise(term))
     return df.withColumns({
         "TransferSpread": F.col("TransferRate") - rate,
         "BasisCalculation": F.col("BaseRate") - rate,

@@ -66,7 +66,7 @@ def all_sides(product: str) -> dict[str, list[str]]:
     """Side columns the staging models take for a product kind ('loan' or 'deposit')."""
     s = {k: list(v) for k, v in SIDE_COLUMNS.items()}
     if product == "loan":
-        s["simulated_parameters"] += BUSINESS_PARAMS
+        s["simulated_parameters"] += BUSINESS_PARAMS + DEPOSIT_PARAMS
     else:
         s["simulated_parameters"] += DEPOSIT_PARAMS
     return s

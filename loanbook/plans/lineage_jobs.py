@@ -66,11 +66,13 @@ g AS (SELECT DISTINCT model, cte AS ts, field_name AS tf, source_cte AS ss, sour
 
 UPSTREAM_FIELDS_SQL = "WITH RECURSIVE " + _FIELDS_CTE + _GRAPH_CTE + """,
 tg AS (SELECT DISTINCT model, field_name AS target_field FROM lineage_projections WHERE cte = 'final' AND field_name <> '*'),
-walk(model, target_field, stage, field, distance) AS (
+walk(model, target_field, stage, field, distance) USING KEY (model, target_field, stage, field) AS (
     SELECT g.model, tg.target_field, g.ss, g.sf, 1 FROM tg JOIN g ON g.model = tg.model AND g.ts = 'final' AND g.tf = tg.target_field
     UNION
     SELECT w.model, w.target_field, g.ss, g.sf, w.distance + 1 FROM walk w
-    JOIN g ON g.model = w.model AND g.ts = w.stage AND g.tf = w.field WHERE w.distance < 40)
+    JOIN g ON g.model = w.model AND g.ts = w.stage AND g.tf = w.field
+    WHERE NOT EXISTS (FROM recurring.walk r WHERE r.model = w.model AND r.target_field = w.target_field
+                      AND r.stage = g.ss AND r.field = g.sf))
 SELECT model, target_field, stage AS source_stage, field AS source_field, CAST(min(distance) AS INTEGER) AS distance
 FROM walk GROUP BY 1, 2, 3, 4
 """
@@ -85,11 +87,13 @@ def downstream_impact(spark: SparkSession, root: str) -> DataFrame:
 
 
 DOWNSTREAM_IMPACT_SQL = "WITH RECURSIVE " + _FIELDS_CTE + _GRAPH_CTE + """,
-walk(raw_table, raw_field, model, stage, field, distance) AS (
+walk(raw_table, raw_field, model, stage, field, distance) USING KEY (raw_table, raw_field, model, stage, field) AS (
     SELECT g.ss, g.sf, g.model, g.ts, g.tf, 1 FROM g WHERE g.ss IN (SELECT stage FROM raw)
     UNION
     SELECT w.raw_table, w.raw_field, w.model, g.ts, g.tf, w.distance + 1 FROM walk w
-    JOIN g ON g.model = w.model AND g.ss = w.stage AND g.sf = w.field WHERE w.distance < 40)
+    JOIN g ON g.model = w.model AND g.ss = w.stage AND g.sf = w.field
+    WHERE NOT EXISTS (FROM recurring.walk r WHERE r.raw_table = w.raw_table AND r.raw_field = w.raw_field
+                      AND r.model = g.model AND r.stage = g.ts AND r.field = g.tf))
 SELECT raw_table, raw_field, model, stage, field, CAST(min(distance) AS INTEGER) AS distance FROM walk GROUP BY 1, 2, 3, 4, 5
 """
 

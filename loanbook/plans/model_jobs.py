@@ -60,7 +60,7 @@ def feature_preparation(spark: SparkSession, root: str) -> DataFrame:
     wide = full.select(*raw)
     num, txt = _selected(wide, "PD", ml.string_cardinalities(wide))
     prep = ml.prepare_features(num, txt, encoding="onehot", scale=True)
-    data = ml.fill_strings(wide, txt)
+    data = wide
     return prep.fit(data).transform(data).select(*KEYS, "features")
 
 
@@ -95,7 +95,7 @@ def _regression_job(spark: SparkSession, root: str, target: str, kind: str = "gb
     data = spark.read.parquet(os.path.join(out, "_data"))
     model = ml.fit_regressor(data.where(F.col("split") == "train"), num, txt, target, kind=kind, seed=SEED)
     model.write().overwrite().save(os.path.join(out, "model"))
-    test = ml.fill_strings(data.where(F.col("split") == "test"), txt)
+    test = data.where(F.col("split") == "test")
     scored = model.transform(test).select(*KEYS, F.col(target).cast("double").alias("actual"),
                                           F.col("prediction").cast("double").alias("prediction"))
     scored.write.mode("overwrite").parquet(os.path.join(out, "test_predictions"))
@@ -147,7 +147,7 @@ def ecl_stage_classifier(spark: SparkSession, root: str, out: str | None = None)
     data = spark.read.parquet(os.path.join(out, "_data"))
     model = ml.fit_tree_classifier(data.where(F.col("split") == "train"), num, txt, "StageOfECL", 6, SEED)
     model.write().overwrite().save(os.path.join(out, "model"))
-    test = ml.fill_strings(data.where(F.col("split") == "test"), txt)
+    test = data.where(F.col("split") == "test")
     scored = model.transform(test).select(*KEYS, F.col("StageOfECL").cast("int").alias("actual"),
                                           F.col("prediction").cast("int").alias("prediction"))
     mt.macro_f1(scored).write.mode("overwrite").parquet(os.path.join(out, "metrics"))
@@ -183,7 +183,7 @@ def stage3_boosted_classifier(spark: SparkSession, root: str, out: str | None =
     })
     model = ml.fit_boosted_classifier(train, num, txt, "label", SEED, validation="is_validation", weight="weight")
     model.write().overwrite().save(os.path.join(out, "model"))
-    test = ml.fill_strings(data.where(F.col("split") == "test"), txt)
+    test = data.where(F.col("split") == "test")
     scored = ml.positive_probability(model.transform(test)).select(
         *KEYS, F.col("label").cast("int"), F.col("probability_1").alias("probability"))
     scored.write.mode("overwrite").parquet(os.path.join(out, "test_predictions"))
@@ -202,7 +202,7 @@ def stage3_network_classifier(spark: SparkSession, root: str, out: str | None =
     data = spark.read.parquet(os.path.join(out, "_data"))
     model = ml.fit_network(data.where(F.col("split") == "train"), num, txt, "label", SEED)
     model.write().overwrite().save(os.path.join(out, "model"))
-    test = ml.fill_strings(data.where(F.col("split") == "test"), txt)
+    test = data.where(F.col("split") == "test")
     scored = ml.positive_probability(model.transform(test)).select(
         *KEYS, F.col("label").cast("int"), F.col("probability_1").alias("probability"))
     mt.binary_metrics(scored, score="probability").write.mode("overwrite").parquet(os.path.join(out, "metrics"))
@@ -240,7 +240,7 @@ def default_12m_classifier(spark: SparkSession, root: str, folds: int = 5, out:
         if train.select("label").distinct().count() < 2 or test.limit(1).count() == 0:
             continue
         model = ml.fit_boosted_classifier(train, num, txt, "label", SEED, max_iter=30)
-        scored = ml.positive_probability(model.transform(ml.fill_strings(test, txt))) \
+        scored = ml.positive_probability(model.transform(test)) \
             .select("label", F.col("probability_1").alias("score"))
         m = mt.binary_metrics(scored).first()
         results.append((k, int(m["n"]), int(m["positives"]), m["roc_auc"]))
@@ -266,7 +266,7 @@ def balance_forecast_model(spark: SparkSession, root: str, out: str | None = Non
     drop = {"ACCOUNTID", "CUSTOMERID", "NUMBERID"}
     feats = [c for c in raw if c.upper() not in drop and not c.upper().startswith("DATEOF")]
     card = ml.string_cardinalities(rows.select(*[c for c in feats]))
-    feats = [c for c in feats if card.get(c, 0) < ml.HIGH_CARDINALITY]
+    data = ml.bucket_strings(data, [c for c in feats if card.get(c, 0) >= ml.HIGH_CARDINALITY])
     num, txt = ml.usable_features(rows, feats)
     n = data.count()
     order = [F.col("DateOfPortfolio"), F.md5(F.concat_ws("|", "RunTimestamp", "AccountID", F.lit("7")))]
@@ -277,7 +277,7 @@ def balance_forecast_model(spark: SparkSession, root: str, out: str | None = Non
     data = spark.read.parquet(os.path.join(out, "_data"))
     model = ml.fit_regressor(data.where(F.col("split") == "train"), num, txt, "BalanceNextMonth", seed=SEED)
     model.write().overwrite().save(os.path.join(out, "model"))
-    test = ml.fill_strings(data.where(F.col("split") == "test"), txt)
+    test = data.where(F.col("split") == "test")
     scored = model.transform(test).select(*KEYS, F.col("BalanceNextMonth").alias("actual"),
                                           F.col("prediction").cast("double").alias("prediction"))
     scored = scored.withColumn("residual", F.col("actual") - F.col("prediction"))
@@ -290,13 +290,13 @@ ANOMALY_FEATURES = ["AccountBalance", "AccountPrincipal", "AnnualRate", "Monthly
                     "CapitalCharge"]
 
 
-def account_anomaly_scores(spark: SparkSession, root: str, trees: int = 100, max_samples: int = 100_000) -> DataFrame:
+def account_anomaly_scores(spark: SparkSession, root: str, trees: int = 100, samples: int = 256) -> DataFrame:
     """Isolation-forest anomaly score of every loan row, flagging scores strictly above the nearest-rank
     99th percentile of all scores."""
     sides = {"simulated_parameters": ["CollateralPct", "AdvancePct", "CashbackPct", "DebtServiceRatio"],
              "ftp_inputs": ["BaseRate", "AddonRate"]}
     loans = core.loan_core(spark, root, sides)
-    scores = ml.isolation_forest(loans.select(*KEYS, *ANOMALY_FEATURES), ANOMALY_FEATURES, KEYS, trees, max_samples,
+    scores = ml.isolation_forest(loans.select(*KEYS, *ANOMALY_FEATURES), ANOMALY_FEATURES, KEYS, trees, samples,
                                  SEED)
     path = output_dir(spark, "anomaly_scores")
     scores.write.mode("overwrite").parquet(path)

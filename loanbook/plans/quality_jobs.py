@@ -5,6 +5,8 @@ documentation drift and the governance cycle that chains them."""
 from __future__ import annotations
 
 import json
+import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,9 +114,18 @@ FROM code_ledger
 """
 
 
-def latest_approved_baseline(spark: SparkSession, root: str) -> DataFrame:
-    """All files of the most recently approved code run, the baseline for code drift."""
-    return qa.latest_approved(_ledger(spark, root))
+def _with_approvals(spark: SparkSession, root: str, approvals: str | None) -> DataFrame:
+    """The ledger, with the approvals recorded at a path if one is given and written to."""
+    ledger = _ledger(spark, root)
+    more = tb.read_if_written(spark, approvals, tb.SCHEMAS["code_ledger"]) if approvals else None
+    return ledger if more is None else ledger.unionByName(more)
+
+
+def latest_approved_baseline(spark: SparkSession, root: str, approvals: str | None = None) -> DataFrame:
+    """All files of the most recently approved code run, the baseline for code drift.
+
+    ``approvals`` names a table that ``record_approval`` appends to, to count as well."""
+    return qa.latest_approved(_with_approvals(spark, root, approvals))
 
 
 LATEST_APPROVED_BASELINE_SQL = """
@@ -144,9 +155,12 @@ def code_drift_result(ledger: DataFrame, current_run: str | None = None) -> Data
     return drift.select("file_path", "change", "baseline_hash", "current_hash", (F.col("n") == 0).alias("bootstrap"))
 
 
-def code_drift(spark: SparkSession, root: str, current_run: str | None = None, out: str | None = None) -> DataFrame:
-    """The newest submitted code run against the latest approved baseline; saved as JSON for the approval step."""
-    result = code_drift_result(_ledger(spark, root), current_run)
+def code_drift(spark: SparkSession, root: str, current_run: str | None = None, out: str | None = None,
+               approvals: str | None = None) -> DataFrame:
+    """The newest submitted code run against the latest approved baseline; saved as JSON for the approval step.
+
+    ``approvals`` names a table that ``record_approval`` appends to, to count as well."""
+    result = code_drift_result(_with_approvals(spark, root, approvals), current_run)
     out = out or output_dir(spark, "code_drift")
     result.write.mode("overwrite").json(out)
     return spark.read.json(out, schema="file_path string, change string, baseline_hash string, "
@@ -170,31 +184,34 @@ FROM j WHERE change IS NOT NULL
 """
 
 
-def record_approval(spark: SparkSession, root: str, approver: str, approved_at, run_id: str | None = None,
-                    ledger_out: str | None = None) -> DataFrame:
-    """Append an approval of a submitted run to the ledger and return the appended rows.
+def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Append the rows that the table at ``path`` does not hold yet, and return them."""
+    existing = tb.read_if_written(spark, path, rows.schema)
+    if existing is not None:
+        same = [existing[c].eqNullSafe(rows[c]) for c in rows.columns]
+        rows = rows.join(existing, same, "left_anti")
+    staged = f"{output_dir(spark, 'approval_batches')}/{uuid.uuid4().hex}"
+    rows.write.parquet(staged)
+    rows = spark.read.schema(rows.schema).parquet(staged)
+    rows.write.mode("append").parquet(path)
+    return rows
+
 
-    ``run_id`` defaults to the greatest PENDING run. Approvals are appended to the
-    ledger table at ``ledger_out`` (Parquet, append-only); rows already recorded
-    there are not appended again, so a repeated approval adds nothing.
+def record_approval(spark: SparkSession, root: str, approver: str | None = None, approved_at=None,
+                    run_id: str | None = None, ledger_out: str | None = None) -> DataFrame:
+    """Append an approval of a submitted run to the approvals table and return the appended rows.
+
+    ``run_id`` defaults to the greatest PENDING run, ``approver`` to the user of the Spark
+    session and ``approved_at`` to the present time. Rows already recorded at ``ledger_out``
+    (Parquet, append-only) are not appended again, so a repeated approval adds nothing.
     """
     ledger = _ledger(spark, root)
-    rid = F.lit(run_id) if run_id else ledger.where(F.col("status") == "PENDING").agg(F.max("run_id")).first()[0]
+    rid = run_id or ledger.where(F.col("status") == "PENDING").agg(F.max("run_id")).first()[0]
     if rid is None:
         return spark.createDataFrame([], tb.SCHEMAS["code_ledger"])
-    rows = qa.approval_rows(ledger, rid if isinstance(rid, str) else rid, approver, approved_at)
-    if ledger_out:
-        try:
-            existing = spark.read.schema(tb.SCHEMAS["code_ledger"]).parquet(ledger_out)
-            rows = rows.join(existing.select("run_id", "file_path", "status", "approved_by", "approved_at"),
-                             ["run_id", "file_path", "status", "approved_by", "approved_at"], "left_anti")
-        except Exception:  # the ledger table does not exist yet
-            pass
-        staged = output_dir(spark, "approval_batch")
-        rows.write.parquet(staged)
-        rows = spark.read.parquet(staged)
-        rows.write.mode("append").parquet(ledger_out)
-    return rows.select(*tb.SCHEMAS["code_ledger"].names)
+    approver, approved_at = approver or spark.sparkContext.sparkUser(), approved_at or datetime.now()
+    rows = qa.approval_rows(ledger, rid, approver, approved_at).select(*tb.SCHEMAS["code_ledger"].names)
+    return _append_new(spark, rows, ledger_out or output_dir(spark, "code_approvals"))
 
 
 def catalog_docs_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -228,35 +245,48 @@ SELECT * FROM res WHERE change IS NOT NULL
 """
 
 
-def governance_cycle(spark: SparkSession, root: str, approver: str, approved_at, out: str | None = None) -> DataFrame:
+def governance_cycle(spark: SparkSession, root: str, approver: str | None = None, approved_at=None,
+                     out: str | None = None) -> DataFrame:
     """Code drift, then data drift, then documentation drift, in order, recording approvals and stopping at
     the first blocking drift. Returns one row per step: step, status and a JSON detail of counts.
 
-    Only per-step summary counts reach the driver to decide whether to go on.
+    Approvals of code go to ``<out>/code_approvals``, those of data and documentation, with the run or snapshot
+    they concern, to ``<out>/approvals``. Only drift of the newest run blocks. Approver and time default as in
+    ``record_approval``. Only counts per step reach the driver.
     """
     out = out or output_dir(spark, "governance")
+    approver, approved_at = approver or spark.sparkContext.sparkUser(), approved_at or datetime.now()
+    when = F.lit(str(approved_at)).cast("timestamp")
     steps = []
 
-    drift = code_drift(spark, root, out=f"{out}/code_drift")
+    def approve(kind: str, subject: str) -> tuple[str, str, dict]:
+        row = spark.range(1).select(F.lit(kind).alias("kind"), F.lit(subject).alias("subject"),
+                                    F.lit(approver).alias("approved_by"), when.alias("approved_at"))
+        new = _append_new(spark, row, f"{out}/approvals").count()
+        return f"{kind}_approval", "recorded", {"approver": approver, "subject": subject, "new_rows": new}
+
+    drift = code_drift(spark, root, out=f"{out}/code_drift", approvals=f"{out}/code_approvals")
     counts = {r["change"]: r["n"] for r in drift.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
     steps.append(("code_drift", "changed" if counts else "unchanged", counts))
-    approved = record_approval(spark, root, approver, approved_at, ledger_out=f"{out}/code_ledger_approvals")
+    approved = record_approval(spark, root, approver, approved_at, ledger_out=f"{out}/code_approvals")
     steps.append(("code_approval", "recorded", {"files": approved.count()}))
 
     report = data_drift_report(spark, root, out=f"{out}/data_drift")
-    summary = report.agg(F.count_if("blocking").alias("blocking"), F.count(F.lit(1)).alias("checked")).first()
+    newest = report.agg(F.max("RunTimestamp")).first()[0]
+    summary = report.where(F.col("RunTimestamp") == newest).agg(
+        F.count_if("blocking").alias("blocking"), F.count(F.lit(1)).alias("checked")).first()
     blocking = int(summary["blocking"] or 0)
     steps.append(("data_drift", "blocking" if blocking else "passed",
-                  {"blocking_tables": blocking, "checked": int(summary["checked"])}))
+                  {"blocking_tables": blocking, "checked": int(summary["checked"]), "run": newest}))
     if blocking:
-        steps.append(("data_approval", "skipped", {"reason": "blocking data drift"}))
-        steps.append(("docs_drift", "skipped", {"reason": "blocking data drift"}))
-        steps.append(("docs_approval", "skipped", {"reason": "blocking data drift"}))
+        for step in ("data_approval", "docs_drift", "docs_approval"):
+            steps.append((step, "skipped", {"reason": "blocking data drift"}))
     else:
-        steps.append(("data_approval", "recorded", {"approver": approver}))
+        steps.append(approve("data", newest))
         docs = catalog_docs_drift(spark, root)
         dcounts = {r["change"]: r["n"] for r in docs.groupBy("change").agg(F.count(F.lit(1)).alias("n")).collect()}
         steps.append(("docs_drift", "changed" if dcounts else "unchanged", dcounts))
-        steps.append(("docs_approval", "recorded" if dcounts else "not_needed", {"approver": approver}))
+        snapshot = tb.read_table(spark, root, "catalog_columns").agg(F.max("snapshot")).first()[0]
+        steps.append(approve("docs", snapshot) if dcounts else ("docs_approval", "not_needed", {}))
     rows = [(i + 1, s, st, json.dumps(d, sort_keys=True)) for i, (s, st, d) in enumerate(steps)]
     return spark.createDataFrame(rows, "step_order int, step string, status string, detail string")

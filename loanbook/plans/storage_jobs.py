@@ -100,11 +100,8 @@ def account_snapshot_upsert(spark: SparkSession, root: str, state_path: str | No
     log_path = os.path.join(state_path, "_applied")
     products = tb.products(spark, root, columns=SNAPSHOT_COLUMNS)
     runs = [r[0] for r in products.select("RunTimestamp").distinct().orderBy("RunTimestamp").collect()]
-    try:
-        log = spark.read.parquet(log_path)
-        applied = {r["run"]: r["version"] for r in log.collect()}
-    except Exception:  # nothing merged yet
-        applied = {}
+    log = tb.read_if_written(spark, log_path, "run string, version int")
+    applied = {r["run"]: r["version"] for r in log.collect()} if log is not None else {}
     version = max(applied.values(), default=0)
     state = spark.read.parquet(os.path.join(state_path, f"v{version:05d}")) if version else None
     for run in runs:

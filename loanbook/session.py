@@ -55,10 +55,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, job: str) -> str:
     """A folder for a job's published tables.
 
-    ``spark.loanbook.output.dir`` names the root; otherwise a new folder under
-    the shared checkpoint folder is used, one per call.
+    Under the root that ``spark.loanbook.output.dir`` names, a job always gets the same
+    folder, so later runs replace or continue what earlier ones wrote. Without that
+    setting it is a new folder under the shared checkpoint folder on each call.
     """
     root = spark.conf.get("spark.loanbook.output.dir", None)
-    if not root:
-        root = os.path.join(checkpoint_dir(spark), "loanbook-output")
+    if root:
+        return os.path.join(root, job)
+    root = os.path.join(checkpoint_dir(spark), "loanbook-output")
     return os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from loanbook.sources.tables import SCHEMAS
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "dateFormat": "yyyy-MM-dd", "multiLine": "true"}
+CSV_OPTIONS = {"header": "true", "escape": '"', "dateFormat": "yyyy-MM-dd",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """One extract from headed CSV files under ``path``, conformed to the table's declared schema."""
-    raw = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+def read_extract(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
+    """One extract from headed CSV files under ``path``, conformed to the table's declared schema.
+
+    Large files are split over tasks unless ``multi_line`` allows line breaks inside of quoted fields."""
+    raw = spark.read.options(**CSV_OPTIONS, multiLine=multi_line).option("inferSchema", "false").csv(path)
     by_lower = {c.lower(): c for c in raw.columns}
     cols = []
     for f in SCHEMAS[table].fields:
