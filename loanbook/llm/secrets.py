@@ -102,6 +102,10 @@ def scan_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED, window: int
     return rows.select(*unpacked(docs, "row", secrets="secrets"))
 
 
+def _count(kind: str) -> F.Column:
+    return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def _listed(spans: F.Column) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -109,11 +113,10 @@ def _listed(spans: F.Column) -> F.Column:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many secrets of each known form it holds, a digest of their places, and all places."""
     found = scan_secrets(read_table(spark, root, "documents"))
-    count = {k: F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long") for k in ("assign", "access", "hex")}
     known = F.filter("secrets", lambda s: s["kind"] != "entropy")
     return found.select(
         "doc_id",
-        *[n.alias(f"n_{k}") for k, n in count.items()],
+        *[_count(kind) for kind in ("assign", "access", "hex")],
         F.sha2(_listed(known), 256).alias("base_sha256"),
         _listed(F.col("secrets")).alias("spans"),
     )
