@@ -144,17 +144,22 @@ def candidate_pairs(texts: DataFrame, least: float = 0.55, near: int = 4) -> Dat
     return ordered.mapInArrow(pairs, "a binary, b binary").distinct()
 
 
-def weighted_jaccard(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> float:
-    """Sum of the smaller over the sum of the larger weights of the shingles of two texts."""
+def similarities(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
+    """The weighted Jaccard similarity of the shingles of two texts (sum of the smaller over sum of the
+    larger weights), and that of their plain sets."""
     (x, n), (y, m) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
     n, m = (count * weights[side & (BUCKETS - 1)] for side, count in ((x, n), (y, m)))
     _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
     both = float(np.minimum(n[i], m[j]).sum())
-    return both / (float(n.sum()) + float(m.sum()) - both)
+    return both / (float(n.sum()) + float(m.sum()) - both), len(i) / (len(x) + len(y) - len(i))
 
 
 def verified_links(docs: DataFrame, pairs: DataFrame, chosen: DataFrame, weights: np.ndarray, similar: float) -> DataFrame:
-    """The pairs whose texts have a weighted Jaccard similarity of at least ``similar``."""
+    """The pairs whose texts have a weighted Jaccard similarity of at least ``similar``.
+
+    The plain one counts too where it is higher: weights may bring texts together, but never
+    part those that differ in few of their shingles.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +175,7 @@ def verified_links(docs: DataFrame, pairs: DataFrame, chosen: DataFrame, weights
         for batch in batches:
             sides = zip(*(batch[c] for c in ("left", "right")), strict=True)
             rows = [[np.frombuffer(s.as_buffer(), "<u4") for s in pair] for pair in sides]
-            alike = pa.array([weighted_jaccard(*pair, shared.value) >= similar for pair in rows], pa.bool_())
+            alike = pa.array([max(similarities(*pair, shared.value)) >= similar for pair in rows], pa.bool_())
             yield pa.record_batch([batch["a"], batch["b"]], ["a", "b"]).filter(alike)
 
     left, right = (cuts.select(F.col("node").alias(c), F.col("shingles").alias(s)) for c, s in (("a", "left"), ("b", "right")))
@@ -198,8 +203,9 @@ def _classes(docs: DataFrame, similar: float) -> tuple[DataFrame, DataFrame]:
 def near_duplicates(docs: DataFrame, similar: float = 0.8) -> DataFrame:
     """The class of near-duplicates of each document: ``doc_id`` and ``class_id``, its smallest ``doc_id``.
 
-    Equal texts are in one class, and so are texts linked by a weighted Jaccard similarity
-    of at least ``similar`` between their shingles of five words, also over several links.
+    Equal texts are in one class, and so are texts linked by a weighted or plain Jaccard
+    similarity of at least ``similar`` between their shingles of five words, also over
+    several links.
     Words are compared in lower case. Texts of fewer than five words count as one shingle;
     null texts are empty ones, and all empty ones are equal. A null ``doc_id`` gets the
     class of its text; a class without any id has a null one. Repeated rows stay.

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from loanbook.llm.components import connected_components
-from loanbook.llm.near_dedup import BUCKETS, near_duplicate_classes, near_duplicates, one_of_each, signature, weighted_jaccard
+from loanbook.llm.near_dedup import BUCKETS, near_duplicate_classes, near_duplicates, one_of_each, signature, similarities
 
 
 def shingle_set(text):
@@ -41,7 +41,7 @@ def test_signatures_agree_as_often_as_texts_are_similar():
         shared = np.repeat(rng.integers(0, 2**64, 200, np.uint64), rng.integers(1, 4, 200))
         a, b = (np.concatenate([shared, rng.integers(0, 2**64, n, np.uint64)]) for n in (30, 60))
         same = np.frombuffer(signature(a, weights), "<u2") == np.frombuffer(signature(b, weights), "<u2")
-        errors.append(same.mean() - weighted_jaccard(*(x.astype(np.uint32) for x in (a, b)), weights))
+        errors.append(same.mean() - similarities(*(x.astype(np.uint32) for x in (a, b)), weights)[0])
     assert abs(np.mean(errors)) < 0.02
 
 
