@@ -87,7 +87,7 @@ def _best(query: np.ndarray, vec: np.ndarray, score: np.ndarray, k: int) -> np.n
 def search_block(
     ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
     k: int, trees: int, bits: int, share: float, seed: int,
-) -> pd.DataFrame:
+) -> pd.DataFrame:
     """The ``k`` nearest of a block of vectors for each query, from the candidates of a forest over the block.
 
     Equal vectors are searched as one. Of each, only the ``k`` + 1 smallest ids can be among the nearest of a query.
@@ -134,7 +134,7 @@ def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
 def search(
     vectors: DataFrame, queries: DataFrame, k: int = 20, trees: int = 24, bits: int = 32,
     share: float = 1.2, block: int = 8192, seed: int = 11,
-) -> DataFrame:
+) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``.
 
     Both tables have ``vec_id`` and ``embedding``; vectors narrower than the widest take no part. Vectors lie in blocks of

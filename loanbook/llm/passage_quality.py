@@ -93,7 +93,7 @@ class AttentionModel:
         return [
             x.T @ inner, inner.sum(axis=0), code.T @ turned, code.T @ gated,
             (turn * gate).T @ raw, whole.T @ error, error.sum(keepdims=True),
-        ]
+        ]
 
     def scores(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Probability of good quality of each text."""

@@ -55,7 +55,10 @@ def test_components(spark):
 
 def test_odd_rows_and_near_copies(documents):
     draw = random.Random(2)
-    text = lambda n: " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+
+    def text(n):
+        return " ".join("".join(draw.choices("abcdefgh", k=5)) for _ in range(n))
+
     base, long = text(300), text(40_000)
     edited = base.split()
     edited[50] = edited[200] = "changed"

@@ -43,6 +43,7 @@ def test_an_edit_of_a_long_text_encodes_little():
 
 
 def test_odd_rows(documents):
+    # The addresses are made up for the test.
     rows = [(1, None), (1, None), (2, ""), (3, "a@b.com"), (None, "word " * 30_000 + "bob@x.example.com 10.20.30.40")]
     docs = masking_edits(with_token_trees(documents(rows).withColumnRenamed("lang", "Token_Tree")))
     got = apply_edits(docs).select("text", F.col("token_tree.tokens")[1].alias("n"), "encoded").collect()
