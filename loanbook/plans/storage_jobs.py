@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -148,3 +149,45 @@ def write_run_extracts(spark: SparkSession, root: str, out: str | None = None) -
         result = result.unionByName(s)
     return result
 
+
+
+def mixed_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """All account rows of the four products, each with its row of every side extract as a struct, NULL if missing."""
+    mixed = tb.products(spark, root)
+    for table in tb.SIDE_TABLES:
+        side = tb.read_table(spark, root, table).dropDuplicates(["RunTimestamp", "AccountID"])
+        mixed = mixed.join(side.select("RunTimestamp", "AccountID", F.struct("*").alias(table)),
+                           ["RunTimestamp", "AccountID"], "left")
+    return mixed
+
+
+def split_portfolio_extracts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Split a mixed account table into the eight source extracts, as headed CSV in ``<out>/<table>/run=<run>``.
+
+    A product extract takes the rows of its account type, a side extract every row. The
+    arrears and provision flags of loans follow from their amounts; deposits have none.
+    Returns rows, columns and flags per run and table.
+    """
+    out = out or output_dir(spark, "split_extracts")
+    mixed_accounts(spark, root).write.mode("overwrite").parquet(os.path.join(out, "_mixed"))
+    mixed = spark.read.parquet(os.path.join(out, "_mixed"))
+    loan = F.col("AccountType").isin("Retail Loan", "Business Loan")
+    flags = {flag: F.when(loan, F.when(F.col(amount) > 0, "Y").otherwise("N")).alias(flag)
+             for flag, amount in (("ArrearsFlag", "ArrearsAmount"), ("ProvisionFlag", "AccountProvision"))}
+    stats = []
+    for table in tb.EXTRACT_TABLES:
+        names = tb.read_table(spark, root, table).columns
+        if table in tb.PRODUCT_NAME:
+            rows = mixed.where(F.col("AccountType") == tb.PRODUCT_NAME[table]).select(names)
+        else:
+            derived = flags if table == "simulated_parameters" else {}
+            own = ("RunTimestamp", "AccountID")
+            rows = mixed.select(*[derived.get(c, F.col(c if c in own else f"{table}.{c}").alias(c)) for c in names])
+        write_extract(rows.withColumn("run", F.col("RunTimestamp")), os.path.join(out, table), partition="run")
+        flagged = [F.count_if(F.col(flag) == "Y") if table == "simulated_parameters" else F.lit(None).cast("long")
+                   for flag in flags]
+        stats.append(rows.groupBy("RunTimestamp").agg(
+            F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows_written"),
+            F.array(*map(F.lit, names)).alias("column_names"),
+            flagged[0].alias("arrears_yes"), flagged[1].alias("provision_yes")))
+    return reduce(DataFrame.unionByName, stats)

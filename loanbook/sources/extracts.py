@@ -32,6 +32,6 @@ def read_extract(spark: SparkSession, path: str, table: str, multi_line: bool =
     return raw.select(*cols, *extra)
 
 
-def write_extract(df: DataFrame, path: str) -> None:
-    """Write rows as headed CSV under ``path``, replacing what was there."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def write_extract(df: DataFrame, path: str, partition: str | None = None) -> None:
+    """Write rows as headed CSV under ``path``, replacing what was there, in a folder per value of ``partition``."""
+    df.write.mode("overwrite").partitionBy(*[partition] * bool(partition)).options(**CSV_OPTIONS).csv(path)
