@@ -51,7 +51,8 @@ def feature_selection(spark: SparkSession, root: str) -> DataFrame:
 
 def _selected(wide: DataFrame, target: str, card: dict[str, int], rules_for: str | None = None):
     chosen = [c for c, r in ml.select_features(wide, rules_for or target, card) if r is None and c != target]
-    return ml.usable_features(wide, chosen)
+    # Columns for deposits alone are NULL on every loan, so no median can fill them.
+    return ml.usable_features(wide, [c for c in chosen if c not in core.DEPOSIT_PARAMS])
 
 
 def feature_preparation(spark: SparkSession, root: str) -> DataFrame:
