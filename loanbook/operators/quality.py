@@ -78,19 +78,21 @@ def row_digest(df: DataFrame) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])), 256)
 
 
+def digest_sums(digest: Column | str) -> Column:
+    """Aggregate: the SHA-256 of the count and of the exact sums of four 60-bit slices of hex digests, which is
+    the same in any order."""
+    slices = [F.conv(F.substring(digest, 1 + 15 * i, 15), 16, 10).cast("decimal(38,0)") for i in range(4)]
+    return F.sha2(F.concat_ws("|", F.count(F.lit(1)).cast("string"), *[F.sum(s).cast("string") for s in slices]), 256)
+
+
 def table_fingerprint(df: DataFrame, table: str, by: str | None = "RunTimestamp") -> DataFrame:
     """Order-insensitive content fingerprint per run: the SHA-256 of the row count and the exact sums of four
     60-bit slices of every row digest. Sums are commutative, so order and partitioning do not matter,
     and a repeated row adds its digest again. An empty table gives ''."""
-    d = row_digest(df)
-    slices = [F.conv(F.substring(d, 1 + 15 * i, 15), 16, 10).cast("decimal(38,0)") for i in range(4)]
-    scored = df.select(*([F.col(by)] if by else []), *[s.alias(f"s{i}") for i, s in enumerate(slices)])
-    keys = [by] if by else []
-    agg = scored.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"), *[F.sum(f"s{i}").alias(f"s{i}")
-                                                                            for i in range(4)])
-    fp = F.sha2(F.concat_ws("|", F.col("row_count").cast("string"),
-                            *[F.col(f"s{i}").cast("string") for i in range(4)]), 256)
-    out = agg.select(*keys, "row_count", F.when(F.col("row_count") > 0, fp).otherwise(F.lit("")).alias("fingerprint"))
+    scored = df.select(*([F.col(by)] if by else []), row_digest(df).alias("digest"))
+    agg = scored.groupBy(*([by] if by else [])).agg(F.count(F.lit(1)).alias("row_count"), digest_sums("digest").alias("fp"))
+    out = agg.select(*([by] if by else []), "row_count",
+                     F.when(F.col("row_count") > 0, F.col("fp")).otherwise(F.lit("")).alias("fingerprint"))
     return out.select(F.lit(table).alias("table_name"), *out.columns)
 
 
@@ -221,6 +223,14 @@ def documented(desc: F.Column) -> F.Column:
     return F.when(desc.isNull() | desc.isin(UNDOCUMENTED), F.lit(None)).otherwise(desc)
 
 
+def catalog_contents(catalog: DataFrame) -> DataFrame:
+    """Documented content of every node of each snapshot: its description and the set of its documented columns."""
+    d = documented(F.col("description"))
+    columns = F.sort_array(F.collect_set(F.when(d.isNotNull(), F.struct("column_name", d.alias("description")))))
+    return catalog.groupBy("snapshot", "node").agg(
+        F.struct(F.max(documented(F.col("node_description"))).alias("node"), columns.alias("columns")).alias("content"))
+
+
 def catalog_drift(catalog: DataFrame) -> DataFrame:
     """Nodes whose documented content changed between consecutive snapshots (string order).
 

@@ -184,7 +184,7 @@ FROM j WHERE change IS NOT NULL
 """
 
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+def append_new(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Append the rows that the table at ``path`` does not hold yet, and return them."""
     existing = tb.read_if_written(spark, path, rows.schema)
     if existing is not None:
@@ -211,7 +211,7 @@ def record_approval(spark: SparkSession, root: str, approver: str | None = None,
         return spark.createDataFrame([], tb.SCHEMAS["code_ledger"])
     approver, approved_at = approver or spark.sparkContext.sparkUser(), approved_at or datetime.now()
     rows = qa.approval_rows(ledger, rid, approver, approved_at).select(*tb.SCHEMAS["code_ledger"].names)
-    return _append_new(spark, rows, ledger_out or output_dir(spark, "code_approvals"))
+    return append_new(spark, rows, ledger_out or output_dir(spark, "code_approvals"))
 
 
 def catalog_docs_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -262,7 +262,7 @@ def governance_cycle(spark: SparkSession, root: str, approver: str | None = None
     def approve(kind: str, subject: str) -> tuple[str, str, dict]:
         row = spark.range(1).select(F.lit(kind).alias("kind"), F.lit(subject).alias("subject"),
                                     F.lit(approver).alias("approved_by"), when.alias("approved_at"))
-        new = _append_new(spark, row, f"{out}/approvals").count()
+        new = append_new(spark, row, f"{out}/approvals").count()
         return f"{kind}_approval", "recorded", {"approver": approver, "subject": subject, "new_rows": new}
 
     drift = code_drift(spark, root, out=f"{out}/code_drift", approvals=f"{out}/code_approvals")

@@ -74,6 +74,10 @@ SCHEMAS: dict[str, T.StructType] = {
                                ("column_name", _S), ("description", _S)),
     "code_ledger": _schema(("run_id", _S), ("file_path", _S), ("file_hash", _S), ("file_content", _S),
                            ("status", _S), ("approved_by", _S), ("approved_at", _TS)),
+    "data_attestations": _schema(("run_id", _S), ("extract_run", _S), ("manifest_hash", _S), ("status", _S),
+                                 ("approved_by", _S), ("approved_at", _TS)),
+    "docs_baselines": _schema(("run_id", _S), ("snapshot", _S), ("docs_hash", _S), ("status", _S),
+                              ("approved_by", _S), ("approved_at", _TS)),
 }
 
 PRODUCT_NAME = {
