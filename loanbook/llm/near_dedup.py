@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,8 +117,13 @@ def candidate_pairs(texts: DataFrame, least: float = 0.55, near: int = 4) -> Dat
     ordered = rows.repartitionByRange(parts, "band", "samples", "node").sortWithinPartitions("band", "samples", "node")
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, samples, bands = np.zeros(0, "V16"), np.zeros((0, SAMPLES), np.uint16), np.zeros(0, np.int64)
-        head = 0
+        nodes, samples, bands = np.zeros(0, "V16"), np.zeros((0, SAMPLES), np.uint16), np.zeros(0, np.int32)
+        places = np.zeros(0, np.int64)
+        head = seen = 0
+
+        def band_of(row: int) -> tuple[bytes, None, int]:
+            return samples[row, :BAND].tobytes(), None, int(bands[row])
+
         for batch in batches:
             if not len(batch):
                 continue
@@ -128,6 +134,7 @@ def candidate_pairs(texts: DataFrame, least: float = 0.55, near: int = 4) -> Dat
             new = np.frombuffer(b"".join(batch["samples"].to_pylist()), "<u2").reshape(-1, SAMPLES)
             samples = np.concatenate([samples[keep], new])
             bands = np.concatenate([bands[keep], batch["band"].to_numpy()])
+            places = np.concatenate([places[keep], np.arange(seen, seen + len(new))])
             start = np.ones(len(nodes), bool)
             start[1:] = (samples[1:, :BAND] != samples[:-1, :BAND]).any(axis=1) | (bands[1:] != bands[:-1])
             first = np.maximum.accumulate(np.where(start, np.arange(len(nodes)), 0))
@@ -138,10 +145,21 @@ def candidate_pairs(texts: DataFrame, least: float = 0.55, near: int = 4) -> Dat
             a, b = np.divmod(np.unique((a * len(nodes) + b)[a != b]), len(nodes))
             alike = (samples[a] == samples[b]).mean(axis=1) >= least
             ids = nodes.tolist()
-            found = [tuple(sorted((ids[i], ids[j]))) for i, j in zip(a[alike].tolist(), b[alike].tolist(), strict=True)]
-            yield pa.record_batch([pa.array([f[side] for f in found], pa.binary()) for side in (0, 1)], ["a", "b"])
+            found = [(*sorted((ids[i], ids[j])), None) for i, j in zip(a[alike].tolist(), b[alike].tolist(), strict=True)]
+            crowded = first[here[places[here] - places[first[here]] > near + 1]]
+            opening = [] if seen else [0]
+            found += [band_of(i) for i in np.unique(np.r_[crowded, opening].astype(int)).tolist()]
+            seen += len(new)
+            yield _pairs_table(found)
+        if seen:
+            yield _pairs_table([band_of(-1)])
+
+    return ordered.mapInArrow(pairs, "a binary, b binary, band int").distinct()
+
 
-    return ordered.mapInArrow(pairs, "a binary, b binary").distinct()
+def _pairs_table(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = pa.binary(), pa.binary(), pa.int32()
+    return pa.record_batch([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], ["a", "b", "band"])
 
 
 def similarities(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -154,22 +172,26 @@ def similarities(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> tuple[flo
     return both / (float(n.sum()) + float(m.sum()) - both), len(i) / (len(x) + len(y) - len(i))
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame, chosen: DataFrame, weights: np.ndarray, similar: float) -> DataFrame:
-    """The pairs whose texts have a weighted Jaccard similarity of at least ``similar``.
-
-    The plain one counts too where it is higher: weights may bring texts together, but never
-    part those that differ in few of their shingles.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
+def shingled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingles of each text of ``wanted`` (``node``, ``mark``) as 32-bit numbers, stored."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [row.astype("<u4").tobytes() for row in shingles(batch["text"])]
             yield pa.record_batch([batch["node"], pa.array(rows, pa.binary())], ["node", "shingles"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(chosen, "node")
     texts = docs.select(*_keys(), whole_text().alias("text")).join(wanted.hint("shuffle_hash"), ["node", "mark"], "left_semi")
-    cuts = texts.select("node", "text").mapInArrow(cut, "node binary, shingles binary").checkpoint()
+    return texts.select("node", "text").mapInArrow(cut, "node binary, shingles binary").checkpoint()
+
+
+def verified_links(docs: DataFrame, pairs: DataFrame, chosen: DataFrame, weights: np.ndarray, similar: float) -> DataFrame:
+    """The pairs whose texts have a weighted Jaccard similarity of at least ``similar``.
+
+    The plain one counts too where it is higher: weights may bring texts together, but never
+    part those that differ in few of their shingles.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    cuts = shingled(docs, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(chosen, "node"))
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,6 +204,59 @@ def verified_links(docs: DataFrame, pairs: DataFrame, chosen: DataFrame, weights
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(check, "a binary, b binary")
 
 
+def links_across(
+    docs: DataFrame, texts: DataFrame, bands: DataFrame, weights: np.ndarray, similar: float, least: float = 0.55, block: int = 256
+) -> DataFrame:
+    """Links (``a``, ``b``) between components of which texts share one of ``bands`` without having met there.
+
+    ``texts`` has ``node``, ``mark``, ``signature`` and ``component``. In most bands all texts are in one component by
+    now, and nothing is left to do. In the others, every text outside the largest component
+    is held against all texts of the band, in blocks, so that no band has to fit one task;
+    only links between components leave a task, each once.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(weights)
+    starts = F.array(*[F.expr(f"substring(signature, {i + 1}, {2 * BAND})") for i in range(0, 2 * SAMPLES, 2 * BAND)])
+    spread = texts.where(F.length("signature") > 0).select("node", "component", F.posexplode(starts).alias("band", "a"))
+    members = spread.join(bands, ["band", "a"], "left_semi").checkpoint()
+    sizes = members.groupBy("band", "a", "component").count()
+    mixed = sizes.groupBy("band", "a").agg(
+        F.sum("count").alias("size"), F.max(F.struct("count", "component")).alias("main")
+    ).where(F.col("size") > F.col("main.count"))
+    left = members.join(mixed, ["band", "a"]).checkpoint()
+    cuts = shingled(docs, left.select("node").distinct().join(texts.select("node", "mark"), "node"))
+    full = left.join(cuts.join(texts.select("node", "signature"), "node"), "node")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.select(
+            *[F.col(c).alias(c) for c in ("band", "a", "component", "signature", "shingles")],
+            F.pmod(F.xxhash64("node"), F.ceil(F.col(own) / block)).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(other) / block) - 1)).alias(other),
+        )
+
+    full = full.withColumn("asking", F.col("size") - F.col("main.count"))
+    sides = dealt(full, "size", "asking"), dealt(full.where("component != main.component"), "asking", "size")
+
+    def meet(held: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        found: list[tuple[bytes, bytes]] = []
+        if len(held) and len(asking):
+            signed = [np.frombuffer(b"".join(side["signature"]), "<u2").reshape(-1, SAMPLES) for side in (held, asking)]
+            home = {c: c for side in (held, asking) for c in side["component"]}
+            for i, mine in enumerate(signed[1]):
+                agree = (signed[0] == mine).mean(axis=1)
+                for j in np.flatnonzero(agree >= least)[np.argsort(-agree[agree >= least])].tolist():
+                    a, b = home[asking["component"][i]], home[held["component"][j]]
+                    if a == b:
+                        continue
+                    pair = (np.frombuffer(side["shingles"][n], "<u4") for side, n in ((asking, i), (held, j)))
+                    if max(similarities(*pair, shared.value)) >= similar:
+                        found.append((a, b))
+                        home = {c: a if top == b else top for c, top in home.items()}
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    keys = "band", "a", "size", "asking"
+    return sides[0].groupBy(*keys).cogroup(sides[1].groupBy(*keys)).applyInPandas(meet, "a binary, b binary")
+
+
 def _classes(docs: DataFrame, similar: float) -> tuple[DataFrame, DataFrame]:
     """Signed documents, and for each distinct text its class: ``node``, ``head`` (id), ``head_node``, ``head_mark``."""
     checkpoint_dir(docs.sparkSession)
@@ -189,10 +264,15 @@ def _classes(docs: DataFrame, similar: float) -> tuple[DataFrame, DataFrame]:
     signed = signed_texts(docs, weights).checkpoint()
     one = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "mark")).alias("one")
     texts = signed.groupBy("node").agg(one, F.max("signature").alias("signature")).checkpoint()
-    pairs = candidate_pairs(texts).checkpoint()
+    found = candidate_pairs(texts).checkpoint()
+    pairs, bands = found.where("band is null").select("a", "b"), found.where("band is not null").select("band", "a")
     links = verified_links(docs, pairs, texts.select("node", "one.mark"), weights, similar).checkpoint()
-    joined = texts.select("node", "one").join(connected_components(links), "node", "left")
+    joined = texts.select("node", "one", "one.mark", "signature").join(connected_components(links), "node", "left")
     joined = joined.withColumn("component", F.coalesce("component", "node")).checkpoint()
+    more = connected_components(links_across(docs, joined, bands, weights, similar).checkpoint())
+    more = more.select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    joined = joined.select("node", "one", "component").join(more, "component", "left")
+    joined = joined.select("node", "one", F.coalesce("whole", "component").alias("component")).checkpoint()
     heads = joined.groupBy("component").agg(F.min(F.struct("one.none", "one.doc_id", "one.mark", "node")).alias("head"))
     classes = joined.join(heads, "component").select(
         "node", F.col("head.doc_id").alias("head"), F.col("head.node").alias("head_node"), F.col("head.mark").alias("head_mark")

@@ -7,7 +7,20 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from loanbook.llm.components import connected_components
-from loanbook.llm.near_dedup import BUCKETS, near_duplicate_classes, near_duplicates, one_of_each, signature, similarities
+from loanbook.llm.near_dedup import (
+    BAND,
+    BUCKETS,
+    SAMPLES,
+    candidate_pairs,
+    links_across,
+    near_duplicate_classes,
+    near_duplicates,
+    one_of_each,
+    shingle_weights,
+    signature,
+    signed_texts,
+    similarities,
+)
 
 
 def shingle_set(text):
@@ -76,6 +89,33 @@ def test_odd_rows_and_near_copies(documents):
     assert near_duplicates(documents([])).collect() == []
 
 
+def test_crowded_bands_lose_no_link(documents):
+    """Many texts share most of their words, so they meet in the same bands, but only pairs of them are near copies."""
+    draw = random.Random(5)
+
+    def words(n):
+        return ["".join(draw.choices("abcdefgh", k=6)) for _ in range(n)]
+
+    shared, rows = words(100), []
+    for pair in range(60):
+        own = words(45)
+        rows += [(2 * pair, " ".join(shared + own)), (2 * pair + 1, " ".join(shared + own + words(8)))]
+    docs = documents(rows)
+    weights = shingle_weights(docs)
+    texts = signed_texts(docs, weights).withColumn("component", F.col("node")).checkpoint()
+    windows = candidate_pairs(texts, near=1).checkpoint()
+    assert windows.where("band is not null").count() > 10
+    starts = F.array(*[F.expr(f"substring(signature, {i + 1}, {2 * BAND})") for i in range(0, 2 * SAMPLES, 2 * BAND)])
+    bands = texts.select(F.posexplode(starts).alias("band", "a")).distinct()
+    want = classes_by_hand(dict(rows))
+    assert len(set(want.values())) == 60
+    for block in (16, 256):
+        links = links_across(docs, texts, bands, weights, 0.8, block=block)
+        homes = connected_components(links).join(texts.select("node", "doc_id"), "node").groupBy("component")
+        groups = {tuple(r.ids) for r in homes.agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).collect()}
+        assert groups == {(2 * pair, 2 * pair + 1) for pair in range(60)}
+
+
 def test_whole_table(spark, sf001):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     got = {r.doc_id: r.class_id for r in near_duplicate_classes(spark, sf001).collect()}
