@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -172,6 +172,35 @@ def similarities(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> tuple[flo
     return both / (float(n.sum()) + float(m.sum()) - both), len(i) / (len(x) + len(y) - len(i))
 
 
+class TextBlock:
+    """The shingles of some texts side by side, to hold another text against all of them in one pass."""
+
+    def __init__(self, rows: Iterable[bytes], weights: np.ndarray) -> None:
+        self.weights = weights
+        terms, worth = zip(*map(self._weighed, rows), strict=True)
+        self.sizes = np.array([len(t) for t in terms])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.terms, self.at = np.unique(np.concatenate(terms), return_inverse=True)
+        self.worth = np.concatenate(worth)
+        self.totals = np.add.reduceat(self.worth, self.starts)
+
+    def _weighed(self, row: bytes) -> tuple[np.ndarray, np.ndarray]:
+        terms, counts = np.unique(np.frombuffer(row, "<u4"), return_counts=True)
+        return terms, counts * self.weights[terms & (BUCKETS - 1)].astype(float)
+
+    def similarities(self, row: bytes) -> np.ndarray:
+        """For each text of the block, the larger of its weighted and plain Jaccard similarity to this one."""
+        terms, worth = self._weighed(row)
+        place = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        known = self.terms[place] == terms
+        mine = np.zeros(len(self.terms))
+        mine[place[known]] = worth[known]
+        mine = mine[self.at]
+        both = np.add.reduceat(np.minimum(mine, self.worth), self.starts)
+        same = np.add.reduceat((mine > 0).astype(np.int64), self.starts)
+        return np.maximum(both / (self.totals + worth.sum() - both), same / (self.sizes + len(terms) - same))
+
+
 def shingled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingles of each text of ``wanted`` (``node``, ``mark``) as 32-bit numbers, stored."""
 
@@ -240,17 +269,16 @@ def links_across(
         found: list[tuple[bytes, bytes]] = []
         if len(held) and len(asking):
             signed = [np.frombuffer(b"".join(side["signature"]), "<u2").reshape(-1, SAMPLES) for side in (held, asking)]
-            home = {c: c for side in (held, asking) for c in side["component"]}
+            codes, names = pd.factorize(pd.concat([held["component"], asking["component"]], ignore_index=True))
+            home = np.arange(len(names))
+            block = TextBlock(held["shingles"], shared.value)
             for i, mine in enumerate(signed[1]):
-                agree = (signed[0] == mine).mean(axis=1)
-                for j in np.flatnonzero(agree >= least)[np.argsort(-agree[agree >= least])].tolist():
-                    a, b = home[asking["component"][i]], home[held["component"][j]]
-                    if a == b:
-                        continue
-                    pair = (np.frombuffer(side["shingles"][n], "<u4") for side, n in ((asking, i), (held, j)))
-                    if max(similarities(*pair, shared.value)) >= similar:
-                        found.append((a, b))
-                        home = {c: a if top == b else top for c, top in home.items()}
+                a, others = codes[len(held) + i], codes[: len(held)]
+                if ((signed[0] == mine).mean(axis=1)[home[others] != home[a]] >= least).any():
+                    for b in np.unique(others[block.similarities(asking["shingles"][i]) >= similar]).tolist():
+                        if home[a] != home[b]:
+                            found.append((names[a], names[b]))
+                            home[home == home[b]] = home[a]
         return pd.DataFrame(found, columns=["a", "b"])
 
     keys = "band", "a", "size", "asking"

@@ -11,6 +11,7 @@ from loanbook.llm.near_dedup import (
     BAND,
     BUCKETS,
     SAMPLES,
+    TextBlock,
     candidate_pairs,
     links_across,
     near_duplicate_classes,
@@ -58,6 +59,15 @@ def test_signatures_agree_as_often_as_texts_are_similar():
     assert abs(np.mean(errors)) < 0.02
 
 
+def test_a_block_of_texts_gives_the_similarities_of_its_pairs():
+    rng = np.random.default_rng(6)
+    weights = rng.uniform(0.5, 1, BUCKETS).astype(np.float32)
+    rows = [rng.integers(0, 60, n).astype("<u4") for n in (1, 3, 50, 200, 90)]
+    block = TextBlock([r.tobytes() for r in rows], weights)
+    for row in [*rows, np.array([1000], "<u4")]:
+        assert np.allclose(block.similarities(row.tobytes()), [max(similarities(row, r, weights)) for r in rows], atol=1e-5)
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 201), (201, 200)]
     table = spark.createDataFrame(links, "x long, y long").select(F.md5(F.col("x").cast("string")).alias("a"), F.md5(F.col("y").cast("string")).alias("b"))
