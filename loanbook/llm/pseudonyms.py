@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
-from collections.abc import Callable, Iterator
+from bisect import bisect, insort
+from collections.abc import Callable, Iterable, Iterator
 from math import prod
 
 import pandas as pd
@@ -143,11 +144,11 @@ def _date(text: str, key: bytes) -> str | None:
 KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "email": (r"(?<![\w.+-])[\w.+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}", _mail),
     "iban": (
-        r"\b[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)\b",
+        r"\b[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{1,4}\b)++)\b",
         _bank,
     ),
     "ip": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)", _address),
-    "card": (r"(?<!\d)\d(?:[\x20-]?\d){12,18}(?!\d)", _card),
+    "card": (r"(?<!\d)\d(?:[\x20-]?\d){12,}+", _card),
     "ssn": (r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])", lambda text, key: permute_text(text, key, "ssn")),
     "date": (r"(?<![\d./-])(?:\d{4}([./-])\d\d?\1\d\d?|\d\d?([./-])\d\d?\2\d{4})(?!\d|[./-]\d)", _date),
     "phone": (
@@ -157,6 +158,46 @@ KINDS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
 }
 _FORMS = {kind: re.compile(form, re.A) for kind, (form, _) in KINDS.items()}
 _DIGIT = re.compile("[0-9]")
+_GROUP = re.compile("[A-Z0-9]+")
+
+#: How card numbers are usually grouped, if at all.
+_CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
+
+
+def _card_runs(text: str) -> list[tuple[int, int]]:
+    """Runs of whole digit groups as long as a card number: those grouped as usual first, then longer ones.
+
+    Other numbers may stand beside a card number, so that the groups of ``text`` needn't all
+    belong to it. A run in an unusual form is none if it holds a date or a social security number.
+    """
+    groups = [m.span() for m in _GROUP.finditer(text)]
+    runs = []
+    for i, (start, _) in enumerate(groups):
+        sizes: tuple[int, ...] = ()
+        for first, end in groups[i : i + 19]:
+            sizes += (end - first,)
+            digits = sum(sizes)
+            if digits > 19:
+                break
+            usual = len(sizes) == 1 or sizes in _CARD_GROUPS
+            if digits >= 13 and (usual or not any(_FORMS[k].search(text[start:end]) for k in ("date", "ssn"))):
+                runs.append((not usual, -digits, start, end))
+    return [(start, end) for *_, start, end in sorted(runs)]
+
+
+def _bank_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Runs of groups in the form of an IBAN, longest first, as words in capitals or numbers may follow it."""
+    groups = [m.span() for m in _GROUP.finditer(text)]
+    for i, (start, end) in enumerate(groups):
+        if re.match(r"[A-Z]{2}\d{2}", text[start:end]):
+            last = i + 1
+            while last < min(len(groups), i + 9) and groups[last - 1][1] - groups[last - 1][0] == 4:
+                last += 1
+            yield from ((start, stop) for _, stop in reversed(groups[i:last]))
+
+
+#: Where to look for values within a match that may hold more than one value.
+_RUNS: dict[str, Callable[[str], Iterable[tuple[int, int]]]] = {"iban": _bank_runs, "card": _card_runs}
 
 
 def pseudonymise(text: str, key: bytes) -> tuple[str, dict[str, int]]:
@@ -167,14 +208,17 @@ def pseudonymise(text: str, key: bytes) -> tuple[str, dict[str, int]]:
         if ("@" not in text) if kind == "email" else not _DIGIT.search(text):
             continue
         for match in form.finditer(text):
-            start, end = match.span()
-            if all(end <= s or e <= start for s, e, _ in found):
-                new = KINDS[kind][1](match[0], key)
+            runs = _RUNS[kind](match[0]) if kind in _RUNS else [(0, len(match[0]))]
+            for start, end in ((match.start() + a, match.start() + b) for a, b in runs):
+                place = bisect(found, (start, end, ""))
+                if (place and found[place - 1][1] > start) or (place < len(found) and found[place][0] < end):
+                    continue
+                new = KINDS[kind][1](text[start:end], key)
                 if new is not None:
-                    found.append((start, end, new))
+                    insort(found, (start, end, new))
                     counts[kind] = counts.get(kind, 0) + 1
     parts, at = [], 0
-    for start, end, new in sorted(found):
+    for start, end, new in found:
         parts += [text[at:start], new]
         at = end
     return "".join(parts) + text[at:], counts

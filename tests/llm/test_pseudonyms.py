@@ -53,6 +53,19 @@ def test_each_kind_keeps_its_format():
     assert len({c.replace("-", "") for c in cards}) == 1 and check_digit(cards[0][:-1]) == cards[0][-1]
 
 
+def test_cards_and_ibans_beside_other_groups():
+    grouped, bank = "4041 8949 7460 8795", "AT61 1904 3002 3457 3201"
+    for value, kind in ((CARD, "card"), (grouped, "card"), (grouped.replace(" ", "-"), "card"), (IBAN, "iban"), (bank, "iban")):
+        new = pseudonymise(value, KEY)[0]
+        for form in ("{} 12/27", "{} 123", "{} 7", "12 {}", "123-{}", "10 27 {} 123", "{} BIC", "{} BANK CODE", "AB12 {}", "{} 1"):
+            text = form.format(value)
+            if kind == "card" or "-{" not in form:
+                assert pseudonymise(text, KEY) == (form.format(new), {kind: 1}), text
+        assert pseudonymise(f"{value} {value}", KEY) == (f"{new} {new}", {kind: 2})
+    day = pseudonymise("2024-01-12", KEY)[0]
+    assert pseudonymise(f"{CARD} 2024-01-12", KEY) == (f"{pseudonymise(CARD, KEY)[0]} {day}", {"card": 1, "date": 1})
+
+
 def test_invalid_numbers_and_other_text_stay():
     text = "4041894974608796 and 999.1.1.1, 2024-13-45, version 1.2.3.4.5, x@y, ٣٤-١٢ 12345"
     assert pseudonymise(text, KEY) == (text, {})
