@@ -100,7 +100,8 @@ def search_block(
     rough = queries.astype(np.float32)
     keep = k + 8  # more than needed, as the first scores are of single precision and a query may find itself
     pairs: list[np.ndarray] = []
-    for tree, start, end, who in forest.slices(rough, max(4 * keep, int(share * len(distinct)))):
+    least = max(max(4, trees) * keep, int(share * len(distinct)))  # even if all trees offer the same, enough are left
+    for tree, start, end, who in forest.slices(rough, least):
         scores = rough[who] @ forest.sorted[tree][start:end].T
         if end - start > keep:
             near = np.argpartition(-scores, keep - 1, axis=1)[:, :keep]
@@ -137,7 +138,7 @@ def search(
 ) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product for each row of ``queries``.
 
-    Both tables have ``vec_id`` and ``embedding``; vectors narrower than the widest take no part. Vectors lie in blocks of
+    Both tables have ``vec_id`` and ``embedding``; a query is held against the vectors of its own length. Vectors lie in blocks of
     about ``block`` rows and queries in blocks of the same size; each pair of blocks is a
     task of its own, which builds a forest over its vectors, looks at ``share`` times as
     many candidates as the block has rows, repeats in several trees counted, and scores
@@ -145,13 +146,12 @@ def search(
     neighbours are hardly nearer than others, need the default for a recall over 0.9.
 
     A query never finds rows of its own id. Vectors that are null, zero, or hold null or
-    non-finite components take no part. Repeated rows of one id count once. Returns
+    non-finite components take no part. Repeated rows of one id and length count once. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, ties going to smaller ids.
     """
     checkpoint_dir(vectors.sparkSession)
-    width = vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
     stored, asked = (
-        usable(table).where(F.size("vector") == width).dropDuplicates(["vec_id"]).checkpoint()
+        usable(table).withColumn("width", F.size("vector")).dropDuplicates(["vec_id", "width"]).checkpoint()
         for table in (vectors, queries)
     )
     rows, columns = row_count_blocks(stored, block), row_count_blocks(asked, block)
@@ -171,7 +171,9 @@ def search(
         sides = [(t["vec_id"].to_numpy(), np.stack(t["vector"].to_numpy())) for t in (found, asking)]
         return search_block(*sides[0], *sides[1], k, trees, bits, share, seed)
 
-    near = left.groupBy("row", "column").cogroup(right.groupBy("row", "column")).applyInPandas(meet, _FOUND)
+    keys = ["row", "column", "width"]
+    near = left.groupBy(keys).cogroup(right.groupBy(keys)).applyInPandas(meet, _FOUND)
+    near = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))  # ids with vectors of several lengths
     nearest = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = near.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -21,6 +21,16 @@ def test_odd_vectors(spark):
     assert search(table.limit(0), table, k=3).collect() == []
 
 
+def test_vectors_of_other_lengths_leave_the_rest_alone(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 1.0]), (2, [3.0, 0.0]), (3, [0.0] * 5), (4, [None] * 4), (5, [1.0] * 3), (6, [2.0] * 3)]
+    rows += [(0, [1.0] * 3), (1, [1.0] * 3)]
+    table = spark.createDataFrame([(*r, 0) for r in rows], SCHEMA)
+    got = search(table.where("vec_id < 6"), table.where("vec_id in (2, 6)"), k=2).orderBy("query_id", "rank").collect()
+    assert [tuple(r) for r in got] == [(2, 1, 1, 6.0), (2, 2, 0, 3.0), (6, 1, 0, 6.0), (6, 2, 1, 6.0)]
+    both = search(table, table.where("vec_id = 0"), k=9).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in both] == [(6, 6.0), (1, 3.0), (2, 3.0), (5, 3.0)]
+
+
 def test_recall_with_several_blocks_and_many_equal_vectors(spark):
     rng = np.random.default_rng(0)
     vectors = rng.standard_normal((3000, 32)).astype(np.float32)
