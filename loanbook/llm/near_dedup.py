@@ -311,9 +311,11 @@ def _classes(docs: DataFrame, similar: float) -> tuple[DataFrame, DataFrame]:
 def near_duplicates(docs: DataFrame, similar: float = 0.8) -> DataFrame:
     """The class of near-duplicates of each document: ``doc_id`` and ``class_id``, its smallest ``doc_id``.
 
-    Equal texts are in one class, and so are texts linked by a weighted or plain Jaccard
-    similarity of at least ``similar`` between their shingles of five words, also over
-    several links.
+    Equal texts are in one class, and so are texts linked by a weighted Jaccard similarity
+    of at least ``similar`` between their shingles of five words, also over several links.
+    The search goes by weighted samples. A plain similarity of ``similar`` also confirms the
+    pairs it finds, but isn't searched for: texts with the same shingles, one of which
+    repeats a paragraph many times, mostly stay apart.
     Words are compared in lower case. Texts of fewer than five words count as one shingle;
     null texts are empty ones, and all empty ones are equal. A null ``doc_id`` gets the
     class of its text; a class without any id has a null one. Repeated rows stay.
