@@ -33,7 +33,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The places of all documents in training sequences."""
+    """The token ids of all documents, and their places in training sequences."""
     return packing.pack_documents(docs)
 
 

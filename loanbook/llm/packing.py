@@ -226,10 +226,14 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens, with a checksum of its ids."""
-    return pack_documents(read_table(spark, root, "documents"))
+    pieces = token_pieces(read_table(spark, root, "documents"))
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Tokenise documents and pack them into sequences of 1,024; the ids are reduced to their checksum."""
-    pieces = token_pieces(docs).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(pieces)
+    """Tokenise documents and pack them into sequences of 1,024.
+
+    Returns the pieces of ``token_pieces`` with their ids, and ``sequence_id`` and ``offset``. The
+    ids of a sequence are those of its pieces in order of ``offset``.
+    """
+    return pack(token_pieces(docs))

@@ -2,7 +2,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
+
 import corpus_pipeline
+from loanbook.llm.packing import byte_bpe, ranks_file
 
 
 def test_stages_over_whole_table(spark, sf001):
@@ -14,8 +17,15 @@ def test_stages_over_whole_table(spark, sf001):
         counts.append(docs.count())
     assert counts[0] > counts[1] == counts[2] > counts[3]
     packed = corpus_pipeline.pack(spark, docs, sf001).collect()
-    mixed = Counter(r.doc_id for r in docs.collect())
+    texts = docs.collect()
+    mixed = Counter(r.doc_id for r in texts)
     assert mixed == Counter(r.doc_id for r in packed if r.piece == 0) and max(mixed.values()) <= 2
+    encode = byte_bpe(ranks_file()).encode_ordinary
+    parts = {(r.doc_id, r.start): np.frombuffer(r.ids, "<u4").tolist() for r in packed}
+    assert all(len(parts[r.doc_id, r.start]) == r.length for r in packed)
+    for r in texts:
+        ids = [i for _, part in sorted((start, part) for (doc, start), part in parts.items() if doc == r.doc_id) for i in part]
+        assert ids == [*encode(r.text), 2]
 
 
 def test_empty_table(spark, sf001, documents):
