@@ -1,7 +1,4 @@
-"""Shared fixtures: one local Spark session and the folders of test tables.
-
-``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1``.
-"""
+"""Shared fixtures: one local Spark session and the folders of test tables."""
 
 from __future__ import annotations
 
@@ -11,9 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from oracle import data_dir
 
 
 @pytest.fixture(scope="session")

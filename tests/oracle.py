@@ -11,6 +11,11 @@ import duckdb
 import pandas as pd
 
 
+def data_dir() -> str:
+    """The folder that holds the test tables ``sf0.001``, ``sf0.01``, ``sf0.1`` and ``odd``."""
+    return os.environ["TEST_DATA_DIR"]
+
+
 def duck(root: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from oracle import data_dir
 from loanbook.operators import lineage as lg
 from loanbook.operators import metrics as mt
 from loanbook.operators import quality as qa
