@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import OrderedDict
 from functools import cache
 
 import numpy as np
@@ -11,13 +12,12 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from loanbook.llm.packing import byte_bpe, ranks_file
 from loanbook.llm.rows import packed, unpacked, whole_text
 from loanbook.sources.tables import read_table
 
-#: Chunks end where so many leading bits of a rolling hash over 32 bytes are zero, every 1,024 bytes on average.
+#: Chunks end where so many leading bits of a rolling hash over 16 bytes are zero, every 1,024 bytes on average.
 _BITS = 10
 #: A chunk end this close after another is passed over.
 _NEAR = 128
@@ -34,9 +34,9 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
     ``data`` holds the text's UTF-8 bytes. No character is cut, and the last end is that of the text.
     """
     mixed = _RANDOM[data]
-    for reach in (1, 2, 4, 8, 16):
+    for reach in (1, 2, 4, 8):
         mixed[reach:] += mixed[:-reach] << np.uint32(reach)
-    ends = np.flatnonzero(mixed[31:] >> np.uint32(32 - _BITS) == 0) + 32
+    ends = np.flatnonzero(mixed[15:] < 1 << (32 - _BITS)) + 16
     ends = ends[np.diff(ends, prepend=0) >= _NEAR]
     for _ in range(3):
         ends = ends[ends < len(data)]
@@ -56,9 +56,9 @@ class ChunkEncoder:
 
     ends = staticmethod(chunk_ends)
 
-    def __init__(self, tokenizer: tiktoken.Encoding, room: int = 1 << 25) -> None:
+    def __init__(self, tokenizer: tiktoken.Encoding, room: int = 1 << 24) -> None:
         self.encode_text = tokenizer.encode_to_numpy
-        self.known: dict[bytes, tuple[bytes, np.ndarray, bytes] | None] = {}
+        self.known: OrderedDict[bytes, tuple[bytes, np.ndarray, bytes] | None] = OrderedDict()
         self.room, self.held, self.encoded = room, 0, 0
 
     def ids(self, text: bytes) -> np.ndarray:
@@ -77,9 +77,7 @@ class ChunkEncoder:
             found = text[: first.end()], self.ids(text[first.end() : last[-1]]), text[last[-1] :]
         self.held += len(text)
         while self.held > self.room and self.known:
-            oldest = next(iter(self.known))
-            self.held -= len(oldest)
-            del self.known[oldest]
+            self.held -= len(self.known.popitem(last=False)[0])
         self.known[text] = found
         return found
 
@@ -124,37 +122,53 @@ def encode_texts(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     return rows.select(*unpacked(docs, "row", token_ids="ids"))
 
 
+def _joined(lists: pa.ListArray, words: pa.Array, gap: str | bytes) -> pa.Array:
+    """For each list of numbers, the ``words`` that they number, joined by ``gap``."""
+    parts = [pa.array([], words.type)]
+    for part in (lists.slice(at, 256) for at in range(0, len(lists), 256)):
+        ends = np.append(0, np.cumsum(part.value_lengths().to_numpy(zero_copy_only=False)))
+        parts.append(pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), words.take(part.flatten())), gap))
+    return pa.concat_arrays(parts)
+
+
+@cache
+def _vocabulary(path: str) -> tuple[pa.Array, pa.Array]:
+    """The bytes of each token, and its id in decimal."""
+    tokenizer = byte_bpe(path)
+    ids = range(tokenizer.n_vocab)
+    return pa.array(map(tokenizer.decode_single_token_bytes, ids), pa.binary()), pa.array(map(str, ids), pa.string())
+
+
 def decode_ids(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """Add ``decoded``, the text that ``token_ids`` stand for.
 
-    Bytes that form no character become replacement characters, and null lists the empty
-    text. A null id within a list, or one that the tokenizer lacks, is an error. A column
-    of that name is replaced.
+    Bytes that form no character become replacement characters. A null list stands for the
+    empty text, and one that holds a null for null; an id that the tokenizer lacks is an
+    error. A column of that name is replaced.
     """
     path = ranks or ranks_file()
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        turn = byte_bpe(path).decode_bytes
-        return pa.array([turn(ids.values.to_numpy()).decode(errors="replace") for ids in lists], pa.string())
+        texts = _joined(lists, _vocabulary(path)[0], b"")
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([text and text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
     ids = F.coalesce(F.col("token_ids").cast("array<int>"), F.array().cast("array<int>"))
     rows = docs.select(packed(docs).alias("row"), decode(ids).alias("text"))
     return rows.select(*unpacked(docs, "row", decoded="text"))
 
 
-@F.arrow_udf(StringType())
-def _listed(lists: pa.Array) -> pa.Array:
-    """The numbers of each list in decimal, joined by commas."""
-    return pc.binary_join(lists.cast(pa.list_(pa.string())), ",")
-
-
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """The number of tokens of every document, and digests of its ids and of the text they decode to."""
-    encoded = encode_texts(read_table(spark, root, "documents").select("doc_id", "text"))
-    return decode_ids(encoded.drop("text")).select(
+    path = ranks_file()
+    in_decimal = F.arrow_udf(lambda lists: _joined(lists, _vocabulary(path)[1], ","), "string")
+    encoded = encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), path)
+    return decode_ids(encoded.drop("text"), path).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(_listed("token_ids"), 256).alias("ids_sha256"),
+        F.sha2(in_decimal("token_ids"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

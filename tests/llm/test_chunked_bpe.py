@@ -79,6 +79,6 @@ def test_odd_texts(spark, documents):
     assert got.columns == [*docs.columns, "decoded"]
     assert {r.doc_id: r.decoded for r in got.collect()} == {i: t or "" for i, t in enumerate(texts)}
     assert encode_texts(documents([])).collect() == []
-    lists = spark.createDataFrame([(1, None), (2, []), (3, [120, 447])], "doc_id long, token_ids array<int>")
+    lists = spark.createDataFrame([(1, None), (2, []), (3, [120, 447]), (4, [64, None])], "doc_id long, token_ids array<int>")
     broken = tokenizer().decode([120, 447], skip_special_tokens=False)  # the second id stands for part of a character
-    assert [r.decoded for r in decode_ids(lists).orderBy("doc_id").collect()] == ["", "", broken]
+    assert [r.decoded for r in decode_ids(lists).orderBy("doc_id").collect()] == ["", "", broken, None]
