@@ -16,6 +16,7 @@ from loanbook.sources.tables import read_table
 
 _PASSAGE = 64  # words
 _FEATURES, _CODE, _GATE = 512, 32, 16
+_BLOCK = 1 << 18  # bytes of text at once; their features take up to 100 times as much
 
 
 def passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +110,7 @@ def fit_attention_model(sample: pa.Table, steps: int = 2000, batch: int = 32, se
     if not len(label):
         model.c[:], model.d[:] = 0, 10
         return model
-    parts = [passages(data, offsets) for _, data, offsets in text_blocks(sample["text"])]
+    parts = [passages(data, offsets) for _, data, offsets in text_blocks(sample["text"], _BLOCK)]
     texts = [x[a:b] for x, bounds in parts for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
     model.d[:] = np.log((label.sum() + 1) / (len(label) - label.sum() + 1))
     rounds = -(-steps * batch // len(texts))
@@ -139,7 +140,7 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.zeros(0), *[shared.value.scores(d, o) for _, d, o in text_blocks(texts)]]))
+        return pa.array(np.concatenate([np.zeros(0), *[shared.value.scores(d, o) for _, d, o in text_blocks(texts, _BLOCK)]]))
 
     rows = docs.select(packed(docs).alias("row"), score(whole_text()).alias("score"))
     return rows.select(*unpacked(docs, "row", score="score"))

@@ -41,8 +41,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Yield (first row, bytes, row offsets into the bytes) for runs of rows of some 4 MB; null reads as empty."""
+def text_blocks(column: pa.Array | pa.ChunkedArray, size: int = _BLOCK) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Yield (first row, bytes, row offsets into the bytes) for runs of rows of some ``size`` bytes; null reads as empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     texts = pc.fill_null(column.cast(pa.large_binary()), b"")
@@ -51,7 +51,7 @@ def text_blocks(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.nd
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _BLOCK, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         yield row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
