@@ -1,25 +1,41 @@
-"""From raw documents to packed training sequences: each stage's result is stored and read by the next."""
+"""From raw documents to packed training sequences: each stage's result is stored and read by the next.
+
+All stages take null texts as empty ones, work on rows with a null ``doc_id`` too, and pass
+on every other column untouched, whatever its name. Repeated rows are near-duplicates, so
+one of them stays. An empty table gives an empty result.
+"""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.llm import line_dedup, mixing, near_dedup, packing, passage_quality
 from loanbook.session import checkpoint_dir
 from loanbook.sources.tables import read_table
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns as one, ``rest``, so that a stage's own columns can't replace them."""
+    return docs.select("doc_id", "text", F.struct(*[docs[f"`{c}`"] for c in docs.columns if c not in ("doc_id", "text")]).alias("rest"))
+
+
+def _together(changed: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that ``_apart`` took apart, in their order."""
+    return changed.select(*[F.col(c if c in ("doc_id", "text") else f"rest.`{c}`").alias(c) for c in columns])
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose passages score at least 0.7 for quality."""
-    scored = passage_quality.trained_scores(docs, read_table(spark, sf_dir, "labels"))
-    return scored.where("score >= 0.7").select(docs.columns)
+    scored = passage_quality.trained_scores(_apart(docs), read_table(spark, sf_dir, "labels"))
+    return _together(scored.where("score >= 0.7"), docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that 10 of them hold."""
-    return line_dedup.drop_common_lines(docs).select(docs.columns)
+    return _together(line_dedup.drop_common_lines(_apart(docs)), docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
