@@ -105,7 +105,7 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) ->
         .groupBy("key_high", "key_low")
         .agg(F.sort_array(F.collect_set("place")).alias("dropped"))
     )
-    rows = docs.select(packed(docs).alias("row"), whole_text().alias("whole"), *row_key())
+    rows = docs.select(packed(docs.drop("text")).alias("row"), whole_text().alias("whole"), *row_key())
     lines = F.split("whole", "\n", -1)
     gaps = F.concat(F.array(F.lit(-1)), F.col("dropped"), F.array(F.size(lines)))
     kept = F.flatten(
