@@ -15,11 +15,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.operators.accounts import is_deposit
-from loanbook.operators.ranking import position_within
 
 
 def attach_group_measures(df: DataFrame, group: Sequence[str], measures: dict) -> DataFrame:
@@ -59,22 +58,47 @@ def customer_average_rates(df: DataFrame, group: Sequence[str] = ("product_table
     return attach_group_measures(df, group, measures)
 
 
+def value_ranks(counts: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Ranks of values within a group, largest first and NULL last, from one row per (group, value) with its count ``n``.
+
+    Adds ``rank``, 1 plus the number of rows with a larger value, and ``dense_rank``, 1 plus the number of such
+    values. Values are first counted in coarse steps of about 4%, at most some thousands in a group; running sums
+    over these give where each step begins, and only the values of one step are sorted together. A customer of any
+    size is so ranked in many tasks, and equal values cost one row however many there are.
+    """
+    group = list(group)
+    coarse = F.signum(value) * F.floor(F.log2(F.abs(F.col(value)) + 1) * 16)
+    stepped = counts.withColumn("__step", coarse)
+    before = Window.partitionBy(*group).orderBy(F.desc_nulls_last("__step")).rowsBetween(Window.unboundedPreceding, -1)
+    steps = stepped.groupBy(*group, "__step").agg(F.sum("n").alias("__rows"), F.count(F.lit(1)).alias("__values"))
+    steps = steps.select(*[F.col(g).alias(f"__g_{g}") for g in group], F.col("__step").alias("__g_step"),
+                         *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("__rows", "__values")])
+    inside = Window.partitionBy(*group, "__step").orderBy(F.desc_nulls_last(value))
+    larger = F.coalesce(F.sum("n").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranked = stepped.withColumns({"__larger": larger, "__nth": F.row_number().over(inside)})
+    same = [F.col(g).eqNullSafe(F.col(f"__g_{g}")) for g in group] + [F.col("__step").eqNullSafe(F.col("__g_step"))]
+    return ranked.join(steps, same).select(
+        *counts.columns, (F.col("__rows_before") + F.col("__larger") + 1).cast("int").alias("rank"),
+        (F.col("__values_before") + F.col("__nth")).cast("int").alias("dense_rank"))
+
+
+def attach_by_value(df: DataFrame, found: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Join what was found for each (group, value) to the rows of that group and value, NULL ones included."""
+    keys = [*group, value]
+    found = found.withColumnsRenamed({k: f"__k_{k}" for k in keys})
+    return df.join(found, [F.col(k).eqNullSafe(F.col(f"__k_{k}")) for k in keys], "left").drop(*[f"__k_{k}" for k in keys])
+
+
 def exposure_rank(df: DataFrame, group: Sequence[str] = ("product_table", "RunTimestamp", "CustomerID"),
                   profile: str = "sql") -> DataFrame:
     """GroupExposureRank by TotalAccountExposure, largest first, NULLs last.
 
-    sql ranks with gaps (1 + the number of strictly larger exposures); frame uses a
-    dense rank. Large customers are ranked in range slices (see ``ranking``).
+    sql ranks with gaps (1 + the number of strictly larger exposures); frame uses a dense rank.
     """
-    order = [F.col("TotalAccountExposure").desc_nulls_last()]
-    if profile == "sql":
-        return position_within(df, group, order, out="GroupExposureRank", ties="rank") \
-            .withColumn("GroupExposureRank", F.col("GroupExposureRank").cast("int"))
-    distinct_vals = df.select(*group, "TotalAccountExposure").distinct()
-    dense = position_within(distinct_vals, group, order, out="GroupExposureRank", ties="row_number")
-    return df.join(dense, on=[df[g].eqNullSafe(dense[g]) for g in group]
-                   + [df["TotalAccountExposure"].eqNullSafe(dense["TotalAccountExposure"])], how="left") \
-        .select(*[df[c] for c in df.columns], dense["GroupExposureRank"].cast("int").alias("GroupExposureRank"))
+    counts = df.groupBy(*group, "TotalAccountExposure").agg(F.count(F.lit(1)).alias("n"))
+    ranks = value_ranks(counts, group, "TotalAccountExposure")
+    rank = F.col("rank" if profile == "sql" else "dense_rank").alias("GroupExposureRank")
+    return attach_by_value(df, ranks.select(*group, "TotalAccountExposure", rank), group, "TotalAccountExposure")
 
 
 def relationship_length(df: DataFrame, group: Sequence[str] = ("RunTimestamp", "CustomerID")) -> DataFrame:

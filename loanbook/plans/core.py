@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanbook.functions.expr import div
+from loanbook.functions.levels import Levels
 from loanbook.operators import accounts as acc
 from loanbook.operators import credit as cr
 from loanbook.operators import regulatory as reg
@@ -78,7 +79,7 @@ def loan_fields(df: DataFrame, through: str = "all") -> DataFrame:
     ``through="credit"`` stops after exposure, loss, stage, impairment, arrears and grade
     fields, for jobs that need nothing later (a shorter plan to build)."""
     S = acc.SQL
-    df = acc.tenor_fields(df, S)
+    df = acc.tenor_fields(Levels(df), S)
     df = acc.vintage(df, S)
     df = acc.relationship_years(df)
     df = acc.periodic_rates(df, S)
@@ -100,7 +101,7 @@ def loan_fields(df: DataFrame, through: str = "all") -> DataFrame:
     df = cr.delinquency(df, S)
     df = cr.risk_grade(df)
     if through == "credit":
-        return df
+        return df.frame()
     df = reg.exposure_group(df)
     df = reg.exposure_class(df, S)
     df = reg.asset_class(df, S)
@@ -114,12 +115,13 @@ def loan_fields(df: DataFrame, through: str = "all") -> DataFrame:
     df = reg.stress_loss(df, S)
     df = reg.market_shocks(df, S)
     df = reg.portfolio_segments(df, S)
-    return df
+    return df.frame()
 
 
 def deposit_fields(df: DataFrame) -> DataFrame:
     """All per-row deposit fields of the warehouse profile."""
     S = acc.SQL
+    df = Levels(df)
     for c, t in (("MarketValue", T.DoubleType()), ("DateOfSettlement", T.DateType()),
                  ("DateOfMaturity", T.DateType()), ("ArrearsDays", T.IntegerType()),
                  ("ArrearsAmount", T.DoubleType()), ("CollateralCategory", T.StringType()),
@@ -157,7 +159,7 @@ def deposit_fields(df: DataFrame) -> DataFrame:
     df = df.withColumns({"LVRSource": F.lit("N/A"), "RegulatoryAssetClass": F.lit(None).cast("string"),
                          "AssetClassAdvanced": F.lit(None).cast("string"), "RAROC": F.lit(None).cast("double"),
                          "TypeOfAccount": F.lit("Deposit")})
-    return df
+    return df.frame()
 
 
 def loan_core(spark: SparkSession, root: str, sides: dict[str, list[str]] | None = None,
