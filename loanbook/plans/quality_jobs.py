@@ -44,6 +44,34 @@ def manifests(spark: SparkSession, root: str) -> DataFrame:
     return _union([qa.field_manifest(tb.read_table(spark, root, t), t) for t in tb.EXTRACT_TABLES])
 
 
+_MANIFEST = ("table_name string, RunTimestamp string, field_name string, data_type string, null_count long, "
+             "row_count long, field_count int")
+
+
+def stored_manifests(spark: SparkSession, root: str, store: str) -> DataFrame:
+    """Manifests of all delivered runs, kept in a table at ``store`` from one call to the next.
+
+    Only runs that the store lacks, or holds with another number of rows, are scanned and replace what was stored of
+    them. Of the other runs just the run stamps are read, to count their rows. Runs no longer delivered stay stored
+    but are not returned. Only the row counts per table and run reach the driver.
+    """
+    delivered = {(r.table_name, r.RunTimestamp): r.rows for r in _row_counts(spark, root).collect()}
+    stored = tb.read_if_written(spark, store, _MANIFEST)
+    known = stored.select("table_name", "RunTimestamp", "row_count").distinct().collect() if stored is not None else []
+    missing = delivered.items() - {((r.table_name, r.RunTimestamp), r.row_count) for r in known}
+    new = []
+    for table in sorted({table for (table, _), _ in missing}):
+        runs = sorted(run for (name, run), _ in missing if name == table)
+        new.append(qa.field_manifest(tb.read_table(spark, root, table).where(F.col("RunTimestamp").isin(runs)), table))
+    if new:
+        _union(new).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("RunTimestamp", "table_name").parquet(store)
+    runs = spark.createDataFrame(list(delivered), "table_name string, RunTimestamp string")
+    found = tb.read_if_written(spark, store, _MANIFEST)
+    return (spark.createDataFrame([], _MANIFEST) if found is None else found).join(runs, runs.columns, "left_semi") \
+        .select(*[part.split()[0] for part in _MANIFEST.split(", ")])
+
+
 def field_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Manifest of every extract per run: rows, fields and each field's type and NULL count."""
     return manifests(spark, root)
@@ -82,12 +110,11 @@ def column_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def data_drift_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Row-count and field drift of all extracts per run with the overall verdict and manifest hash; written
-    as JSON per run, with the manifest hashes stored beside the runs for approval."""
-    m = manifests(spark, root)
+    as JSON per run, with the manifest hashes stored beside the runs for approval.
+
+    The manifests stay in ``out``, so that a later report scans only the runs delivered since."""
     out = out or output_dir(spark, "data_drift")
-    m_path = f"{out}/_manifest"
-    m.write.mode("overwrite").parquet(m_path)
-    m = spark.read.parquet(m_path)
+    m = stored_manifests(spark, root, f"{out}/manifests")
     rows = m.select("table_name", "RunTimestamp", F.col("row_count").alias("rows")).distinct()
     report = qa.drift_report(qa.row_count_drift(rows), qa.column_drift(m), qa.manifest_hash(m))
     report.write.mode("overwrite").partitionBy("RunTimestamp").json(f"{out}/report")

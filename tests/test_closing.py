@@ -47,3 +47,14 @@ def test_profiles_agree_on_shared_rules(spark, sf001, tmp_path):
     assert got["Retail Loan", "PD"].different == 0 and got["Retail Deposit", "AnnualRate"].different == 0
     assert got["Retail Loan", "MonthlyRate"].different > 0
     assert all(r.only_frame + r.only_warehouse <= r.different <= r.accounts for r in got.values())
+
+
+def test_a_revoked_run_loses_its_marts(spark, tmp_path):
+    # Made-up marts of two runs; the approval of the second is taken back.
+    rows = spark.createDataFrame([("2026-01-31_00-00-00", 1), ("2026-02-28_00-00-00", 2)], "RunTimestamp string, AccountID long")
+    for name in ("master", "account_mart"):
+        rows.write.partitionBy("RunTimestamp").parquet(f"{tmp_path}/{name}")
+    for _ in range(2):
+        closing_jobs.withdraw(spark, str(tmp_path), ["2026-02-28_00-00-00", "2026-03-31_00-00-00"])
+        for name in ("master", "account_mart"):
+            assert [r.AccountID for r in spark.read.parquet(f"{tmp_path}/{name}").collect()] == [1]
