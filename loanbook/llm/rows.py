@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
@@ -39,3 +39,14 @@ def row_key(*others: str) -> list[Column]:
 def row_count_blocks(table: DataFrame, block: int) -> int:
     """Into how many blocks of about ``block`` rows a table falls, at least 1."""
     return max(1, -(-table.count() // block))
+
+
+def hand_over_fewer_texts(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Spark pass texts to Python in batches of ``rows``, unless the session asks for even fewer.
+
+    At some KB a text, Spark's 10,000 rows take up to 100 MB of a task on either side. The setting stays with the
+    session.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, rows)

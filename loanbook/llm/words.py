@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 _ROOT = 0x9E3779B97F4A7C15  # any odd number has an inverse modulo 2**64
 _PIECE = 1 << 19
-_BLOCK = 1 << 22
+_BLOCK = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
