@@ -2,7 +2,8 @@
 
 All stages take null texts as empty ones, work on rows with a null ``doc_id`` too, and pass
 on every other column untouched, whatever its name. Repeated rows are near-duplicates, so
-one of them stays. An empty table gives an empty result.
+one of them stays. An empty table gives an empty result. Stages that pass texts to Python have the session do
+so in batches of 1,000 rows.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm import line_dedup, mixing, near_dedup, packing, passage_quality
+from loanbook.llm.rows import hand_over_fewer_texts
 from loanbook.session import checkpoint_dir
 from loanbook.sources.tables import read_table
 
@@ -29,6 +31,7 @@ def _together(changed: DataFrame, columns: list[str]) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose passages score at least 0.7 for quality."""
+    hand_over_fewer_texts(spark)
     scored = passage_quality.trained_scores(_apart(docs), read_table(spark, sf_dir, "labels"))
     return _together(scored.where("score >= 0.7"), docs.columns)
 
@@ -40,6 +43,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near-duplicates."""
+    hand_over_fewer_texts(spark)
     return near_dedup.one_of_each(docs)
 
 
@@ -50,6 +54,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of all documents, and their places in training sequences."""
+    hand_over_fewer_texts(spark)
     return packing.pack_documents(docs)
 
 
