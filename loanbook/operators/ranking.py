@@ -8,11 +8,15 @@ count of the earlier slices of its group (a small per-(group, partition) table).
 Equal keys always land in the same partition, so ties are never split. The
 sliced rows are checkpointed to the shared checkpoint folder, so every row keeps
 its slice even when tasks are re-run.
+
+Where coarse steps of the order are known beforehand, such as the first digits of a hash,
+counts per step replace the range slices: ``position_by_steps`` and ``kth_keys`` sort no
+group and write nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,6 +59,57 @@ def position_within(df: DataFrame, group: Sequence[str], order: Sequence[Column
     return joined.select(*df.columns, (F.col("__offset") + F.col("__local")).cast("long").alias(out))
 
 
+def _step_counts(df: DataFrame, group: Sequence[str], steps: Sequence[Column]) -> tuple[DataFrame, list[str]]:
+    """Rows of each group per step, with ``__before``, the rows of its earlier steps, and ``__total``, all its rows."""
+    names = [f"__step{i}" for i in range(len(steps))]
+    counts = df.select(*group, *[s.alias(n) for s, n in zip(steps, names)]).groupBy(*group, *names) \
+        .agg(F.count(F.lit(1)).alias("__n"))
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumns({"__before": F.coalesce(F.sum("__n").over(earlier), F.lit(0)),
+                               "__total": F.sum("__n").over(whole)}), names
+
+
+def _same(left: DataFrame, right: DataFrame, names: Sequence[str]) -> list[Column]:
+    return [left[n].eqNullSafe(right[n]) for n in names]
+
+
+def position_by_steps(df: DataFrame, group: Sequence[str], steps: Sequence[Column], order: Sequence[Column],
+                      out: str = "position") -> DataFrame:
+    """Add ``out``: the 1-based position of each row within ``group`` in ascending ``order``, a total order.
+
+    ``steps`` are coarse values that never fall along ``order``. A row's position is the count of its group's
+    earlier steps and its place within its own step, so only rows of one step are sorted together.
+    """
+    counts, names = _step_counts(df, group, steps)
+    local = df.withColumns(dict(zip(names, steps)))
+    local = local.withColumn("__local", F.row_number().over(Window.partitionBy(*group, *names).orderBy(*order)))
+    joined = local.join(counts, _same(local, counts, [*group, *names]))
+    return joined.select(*[local[c] for c in df.columns], (F.col("__before") + F.col("__local")).cast("long").alias(out))
+
+
+def kth_keys(df: DataFrame, group: Sequence[str], steps: Sequence[Column], order: Sequence[Column],
+             k: Callable[[Column], Column]) -> DataFrame:
+    """The order key of each group's k-th row, as a struct ``cut``; ``k`` gets the group's row count.
+
+    Rows up to the k-th are those with ``order_key(order) <= cut``, so a selection needs no positions. Counts per
+    step (see ``position_by_steps``) tell the step that holds the row, and only that step is sorted. Groups
+    whose k is below 1 or above their row count get no row.
+    """
+    counts, names = _step_counts(df, group, steps)
+    left = k(F.col("__total")) - F.col("__before")
+    hit = counts.withColumn("__left", left).where(F.col("__left").between(1, F.col("__n")))
+    keys = df.select(*group, *[s.alias(n) for s, n in zip(steps, names)], order_key(order).alias("cut"))
+    near = keys.join(hit, _same(keys, hit, [*group, *names])).select(*[keys[g] for g in group], "cut", "__left")
+    place = F.row_number().over(Window.partitionBy(*group).orderBy("cut"))
+    return near.withColumn("__place", place).where(F.col("__place") == F.col("__left")).select(*group, "cut")
+
+
+def order_key(order: Sequence[Column]) -> Column:
+    """The columns of an ascending order as one comparable value."""
+    return F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
+
+
 def first_n_within(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int,
                    out: str = "rank", salt_buckets: int = 64, salt_key: str | None = None) -> DataFrame:
     """The first ``n`` rows of each group in ``order``, numbered 1..n; for small n.
