@@ -77,13 +77,31 @@ def select_features(df: DataFrame, target: str, cardinalities: dict[str, int] |
 
 
 def usable_features(df: DataFrame, selected: Sequence[str]) -> tuple[list[str], list[str]]:
-    """Split selected columns into numeric and string features (dates and other types dropped)."""
+    """Split selected columns into numeric and string features; other types are dropped, so pass dates through
+    ``dates_as_days`` first."""
     types = {f.name: f.dataType for f in df.schema.fields}
     num = [c for c in selected if isinstance(types.get(c), (T.DoubleType, T.IntegerType, T.LongType, T.FloatType))]
     txt = [c for c in selected if isinstance(types.get(c), T.StringType)]
     return num, txt
 
 
+def dates_as_days(df: DataFrame, origin: str = "DateOfPortfolio") -> DataFrame:
+    """Dates as days since ``origin`` (negative before it), so that models can use them and still fit later months. Columns
+    named DateOf... are never features and stay as they are."""
+    dates = [f.name for f in df.schema.fields
+             if isinstance(f.dataType, T.DateType) and not f.name.upper().startswith("DATEOF")]
+    return df.withColumns({c: F.datediff(c, origin) for c in dates}) if dates else df
+
+
+def class_weights(train: DataFrame, label: str = "label", out: str = "weight") -> DataFrame:
+    """Add ``out``: (1 - p)/p for positives when their share p is under a half, else 1. One class alone is an error."""
+    n, positives = train.agg(F.count(F.lit(1)), F.sum(label)).first()
+    if not positives or positives == n:
+        raise ValueError("the training rows hold a single class")
+    weight = max((n - positives) / positives, 1.0)
+    return train.withColumn(out, F.when(F.col(label) == 1, F.lit(weight)).otherwise(F.lit(1.0)))
+
+
 def prepare_features(num: Sequence[str], txt: Sequence[str], encoding: str = "onehot", scale: bool = True,
                      out: str = "features") -> Pipeline:
     """Median-filled (and optionally scaled, not centred) numbers plus strings with NULL as the most
@@ -145,17 +163,27 @@ def fit_tree_classifier(train: DataFrame, num, txt, label: str, max_depth: int =
 
 def fit_boosted_classifier(train: DataFrame, num, txt, label: str, seed: int = 7, max_iter: int = 60,
                            validation: str | None = None, weight: str | None = None) -> PipelineModel:
-    """Boosted trees (rate 0.05, depth 5, 50 rows per leaf, 0.8 row and feature sampling), early stopping on
-    the rows flagged by ``validation``, optional class weights."""
-    prep = prepare_features(num, txt, encoding="ordinal", scale=False)
+    """Boosted trees (rate 0.05, depth 5, 50 rows per leaf, 0.8 row and feature sampling), optional class weights.
+
+    With ``validation``, a first model is boosted for ``max_iter`` rounds without the rows that it flags. The round after
+    which their loss is lowest is where the final model, fitted on all rows, stops (``rounds``). Stopping at the first
+    round that doesn't help would end too early, as single rounds on sampled rows are noisy."""
+    prep = prepare_features(num, txt, encoding="ordinal", scale=False).fit(train)
+    ready = prep.transform(train)
     est = GBTClassifier(labelCol=label, featuresCol="features", seed=seed, maxIter=max_iter, stepSize=0.05,
                         maxDepth=5, minInstancesPerNode=50, subsamplingRate=0.8, featureSubsetStrategy="0.8",
                         maxBins=64)
-    if validation:
-        est = est.setValidationIndicatorCol(validation)
     if weight:
         est = est.setWeightCol(weight)
-    return Pipeline(stages=[*prep.getStages(), est]).fit(train)
+    if validation:
+        losses = est.fit(ready.where(~F.col(validation))).evaluateEachIteration(ready.where(validation))
+        est = est.setMaxIter(int(np.argmin(losses)) + 1)
+    return PipelineModel(stages=[*prep.stages, est.fit(ready)])
+
+
+def rounds(model: PipelineModel) -> int:
+    """How many trees a boosted model kept."""
+    return model.stages[-1].getNumTrees
 
 
 def fit_network(train: DataFrame, num, txt, label: str, seed: int = 7, max_iter: int = 100) -> PipelineModel:

@@ -2,15 +2,24 @@
 the twelve-month default classifier, the balance forecast, calibration, anomaly scores, segments and
 the training suite that runs them together.
 
-Every trainer works on distinct loan rows joined to the side extracts, samples
-reproducibly by hash order, reports held-out rows keyed by (RunTimestamp, AccountID),
-and writes its fitted model under the job's output folder.
+The loan models read one stored table of distinct loan rows, joined to the side extracts
+once and labelled for all targets (``training_table``); pass it to several trainers to
+share it. Every trainer samples reproducibly by hash order, reports held-out rows keyed
+by (RunTimestamp, AccountID), and writes its fitted model, metrics and, for trees, the
+features of largest gain under its output folder.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,28 +28,76 @@ from loanbook.operators import accounts as acc
 from loanbook.operators import metrics as mt
 from loanbook.operators import ml
 from loanbook.operators import sampling as smp
-from loanbook.operators.credit import stage_of
+from loanbook.operators.credit import default_labels, stage_of
 from loanbook.operators.customers import customer_exposure
-from loanbook.operators.ranking import position_within
+from loanbook.operators.ranking import kth_keys
 from loanbook.plans import core
 from loanbook.plans.sampling_jobs import capped_sample_rows, training_order
 from loanbook.session import output_dir
+from loanbook.sources import tables as tb
 
 KEYS = ["RunTimestamp", "AccountID"]
 TARGETS = ["PD", "LGD", "ExposureAtDefault", "RAROC", "StageOfECL"]
 SEED = 7
-
-
-def _wide_and_core(spark: SparkSession, root: str) -> tuple[list[str], DataFrame]:
-    """Raw columns of the wide loan table, and the loan rows with every derived field."""
-    rows = core.loan_rows(spark, root, core.all_sides("loan")).drop("product_table")
-    return list(rows.columns), core.loan_fields(rows.withColumn("product_table", F.lit(None).cast("string")))
+TOP_FEATURES = 30
+
+
+@dataclass(frozen=True)
+class TrainingTable:
+    """Loan rows with every raw column and a column per target, and the distinct values of each string column."""
+
+    rows: DataFrame
+    distinct: dict[str, int]
+
+    def features(self, target: str) -> tuple[list[str], list[str]]:
+        """The numeric and string columns that may predict ``target``."""
+        raw = self.rows.drop(*TARGETS, "Default12M")
+        chosen = [c for c, reason in ml.select_features(raw, target, self.distinct) if reason is None and c != target]
+        # Columns for deposits alone are NULL on every loan, so no median can fill them.
+        return ml.usable_features(raw, [c for c in chosen if c not in core.DEPOSIT_PARAMS])
+
+
+def _wide_loans(spark: SparkSession, root: str) -> DataFrame:
+    return core.loan_rows(spark, root, core.all_sides("loan")).drop("product_table")
+
+
+def inputs_digest(spark: SparkSession, root: str) -> str:
+    """Changes whenever a file behind the loan tables or their side extracts is added, replaced or removed."""
+    names = [*tb.LOAN_TABLES, *core.SIDE_COLUMNS]
+    file = F.concat_ws("|", "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = tb.read_table(spark, root, names[0]).select(file.alias("file"))
+    for name in names[1:]:
+        files = files.union(tb.read_table(spark, root, name).select(file))
+    total = files.distinct().agg(F.sum(F.xxhash64("file").cast("decimal(38,0)"))).first()[0]
+    return hashlib.md5(str(total).encode()).hexdigest()
+
+
+def training_table(spark: SparkSession, root: str, store: str | None = None) -> TrainingTable:
+    """The table that all loan models train on, built only if ``store`` does not hold it for the present input files.
+
+    Each state of the inputs has a folder of its own in ``store``. The counts of distinct strings are written last, so a
+    build that broke off is started anew. Dates other than DateOf... are days since the portfolio date.
+    """
+    folder = os.path.join(store or output_dir(spark, "training_table"), inputs_digest(spark, root))
+    counts = "column_name string, distinct_values long"
+    if tb.read_if_written(spark, f"{folder}/strings", counts) is None:
+        wide = _wide_loans(spark, root)
+        frame = acc.tenor_fields(wide, acc.FRAME)
+        frame = acc.affordability(acc.repayments(acc.periodic_rates(frame, acc.FRAME), acc.FRAME))
+        frame = acc.loan_to_value(frame, acc.SQL).withColumn("StageOfECL", stage_of())
+        labelled = default_labels(frame).select(*wide.columns, "Default12M")
+        full = core.loan_fields(labelled.withColumn("product_table", F.lit(None).cast("string")))
+        ml.dates_as_days(full.select(*wide.columns, *TARGETS, "Default12M")) \
+            .write.mode("overwrite").parquet(f"{folder}/rows")
+        distinct = ml.string_cardinalities(spark.read.parquet(f"{folder}/rows"))
+        spark.createDataFrame(list(distinct.items()), counts).write.mode("overwrite").parquet(f"{folder}/strings")
+    strings = tb.read_if_written(spark, f"{folder}/strings", counts)
+    return TrainingTable(spark.read.parquet(f"{folder}/rows"), dict(map(tuple, strings.collect())))
 
 
 def feature_selection(spark: SparkSession, root: str) -> DataFrame:
     """For each target, which columns of the wide loan table may be features, and why the others may not."""
-    raw, _ = _wide_and_core(spark, root)
-    wide = core.loan_rows(spark, root, core.all_sides("loan")).select(*raw)
+    wide = _wide_loans(spark, root)
     card = ml.string_cardinalities(wide)
     rows = []
     for t in TARGETS:
@@ -49,86 +106,99 @@ def feature_selection(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "target string, column_name string, selected boolean, reason string")
 
 
-def _selected(wide: DataFrame, target: str, card: dict[str, int], rules_for: str | None = None):
-    chosen = [c for c, r in ml.select_features(wide, rules_for or target, card) if r is None and c != target]
-    # Columns for deposits alone are NULL on every loan, so no median can fill them.
-    return ml.usable_features(wide, [c for c in chosen if c not in core.DEPOSIT_PARAMS])
-
-
 def feature_preparation(spark: SparkSession, root: str) -> DataFrame:
     """The PD feature matrix: median-filled scaled numbers and mode-filled one-hot strings, per loan row."""
-    raw, full = _wide_and_core(spark, root)
-    wide = full.select(*raw)
-    num, txt = _selected(wide, "PD", ml.string_cardinalities(wide))
-    prep = ml.prepare_features(num, txt, encoding="onehot", scale=True)
-    data = wide
-    return prep.fit(data).transform(data).select(*KEYS, "features")
+    table = training_table(spark, root)
+    prep = ml.prepare_features(*table.features("PD"), encoding="onehot", scale=True)
+    return prep.fit(table.rows).transform(table.rows).select(*KEYS, "features")
 
 
-def _training(spark: SparkSession, root: str, target: str, rules_for: str | None = None):
-    raw, full = _wide_and_core(spark, root)
-    table = full.select(*raw, target).where(F.col(target).isNotNull())
-    card = ml.string_cardinalities(full.select(*raw))
-    num, txt = _selected(table.select(*raw), target, card, rules_for)
-    return table, num, txt
+def _at_once(spark: SparkSession, jobs: list[Callable[[], object]], parallel: int = 5) -> list:
+    """The results of independent jobs, up to ``parallel`` of them running side by side: boosting is a long chain of
+    short stages, so one model alone leaves most cores idle."""
+    if not jobs:
+        return []
+    with ThreadPool(min(parallel, len(jobs))) as pool:
+        return pool.map(inheritable_thread_target(spark)(lambda job: job()), jobs)
 
 
-def _ordered_split(df: DataFrame, train_share: float = 0.8) -> DataFrame:
-    """First floor(share * k) rows by DateOfPortfolio, ties by the sampling hash order, are 'train'."""
-    k = df.count()
-    pos = position_within(df, [], [F.col("DateOfPortfolio"), *training_order(SEED)], out="__pos")
-    return pos.withColumn("split", F.when(F.col("__pos") <= int(k * train_share), "train").otherwise("test"))
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
-def _regression_job(spark: SparkSession, root: str, target: str, kind: str = "gbt", ordered: bool = True,
-                    out: str | None = None) -> DataFrame:
-    table, num, txt = _training(spark, root, target)
-    sample = capped_sample_rows(spark, root).select(*KEYS)
-    data = table.join(sample, KEYS)
-    if ordered:
-        data = _ordered_split(data)
-    else:
-        k = data.count()
-        data = position_within(data, [], training_order(SEED), out="__pos") \
-            .withColumn("split", F.when(F.col("__pos") <= int(k * 0.8), "train").otherwise("test"))
-    out = out or output_dir(spark, f"model_{target.lower()}")
-    data.write.mode("overwrite").parquet(os.path.join(out, "_data"))
-    data = spark.read.parquet(os.path.join(out, "_data"))
-    model = ml.fit_regressor(data.where(F.col("split") == "train"), num, txt, target, kind=kind, seed=SEED)
+def _by_portfolio_date(df: DataFrame) -> DataFrame:
+    """First 80% of the rows by DateOfPortfolio, ties by the sampling hash order, are 'train'."""
+    order = training_order(SEED)
+    day = F.col("DateOfPortfolio")
+    return smp.ordered_split(df, [day, *smp.hash_steps(order[0])], [day, *order])
+
+
+def _by_hash(df: DataFrame) -> DataFrame:
+    """First 80% of the rows in the sampling hash order are 'train'."""
+    order = training_order(SEED)
+    return smp.ordered_split(df, smp.hash_steps(order[0]), order)
+
+
+def _save_model(spark: SparkSession, model: PipelineModel, features: tuple[list[str], list[str]], out: str) -> None:
+    """Write a fitted tree model and its features of largest gain."""
     model.write().overwrite().save(os.path.join(out, "model"))
+    spark.createDataFrame(ml.feature_importance(model, *features, TOP_FEATURES), "feature string, gain double") \
+        .write.mode("overwrite").parquet(os.path.join(out, "top_features"))
+
+
+def _regression_job(spark: SparkSession, root: str, target: str, table: TrainingTable | None, out: str | None,
+                    kind: str = "gbt", split=_by_portfolio_date) -> DataFrame:
+    table = table or training_table(spark, root)
+    out = out or output_dir(spark, f"model_{target.lower()}")
+    features = table.features(target)
+    sample = capped_sample_rows(spark, root).select(*KEYS)
+    data = table.rows.where(F.col(target).isNotNull()).join(sample, KEYS)
+    data = _stored(split(data), os.path.join(out, "_data"))
+    model = ml.fit_regressor(data.where(F.col("split") == "train"), *features, target, kind=kind, seed=SEED)
+    _save_model(spark, model, features, out)
     test = data.where(F.col("split") == "test")
     scored = model.transform(test).select(*KEYS, F.col(target).cast("double").alias("actual"),
                                           F.col("prediction").cast("double").alias("prediction"))
-    scored.write.mode("overwrite").parquet(os.path.join(out, "test_predictions"))
-    scored = spark.read.parquet(os.path.join(out, "test_predictions"))
+    scored = _stored(scored, os.path.join(out, "test_predictions"))
     mt.regression_metrics(scored).write.mode("overwrite").parquet(os.path.join(out, "metrics"))
     return scored
 
 
-def pd_regressor(spark: SparkSession, root: str) -> DataFrame:
+def pd_regressor(spark: SparkSession, root: str, table: TrainingTable | None = None,
+                 out: str | None = None) -> DataFrame:
     """Boosted-tree regressor for PD on the capped loan sample; held-out predictions (R2 and MAE saved)."""
-    return _regression_job(spark, root, "PD")
+    return _regression_job(spark, root, "PD", table, out)
 
 
-def lgd_regressor(spark: SparkSession, root: str) -> DataFrame:
+def lgd_regressor(spark: SparkSession, root: str, table: TrainingTable | None = None,
+                  out: str | None = None) -> DataFrame:
     """Boosted-tree regressor for LGD on the capped loan sample; held-out predictions."""
-    return _regression_job(spark, root, "LGD")
+    return _regression_job(spark, root, "LGD", table, out)
 
 
-def ead_regressor(spark: SparkSession, root: str) -> DataFrame:
+def ead_regressor(spark: SparkSession, root: str, table: TrainingTable | None = None,
+                  out: str | None = None) -> DataFrame:
     """Boosted-tree regressor for exposure at default on the capped loan sample; held-out predictions."""
-    return _regression_job(spark, root, "ExposureAtDefault")
+    return _regression_job(spark, root, "ExposureAtDefault", table, out)
 
 
-def raroc_regressor(spark: SparkSession, root: str) -> DataFrame:
+def raroc_regressor(spark: SparkSession, root: str, table: TrainingTable | None = None,
+                    out: str | None = None) -> DataFrame:
     """200-tree random forest for RAROC, 80/20 by hash order, scored on held-out rows only."""
-    return _regression_job(spark, root, "RAROC", kind="forest", ordered=False)
+    return _regression_job(spark, root, "RAROC", table, out, kind="forest", split=_by_hash)
 
 
 def combined_risk_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Held-out PD, LGD and EAD predictions lined up by run and account (full outer match on both)."""
-    frames = [(pd_regressor(spark, root), "pd_prediction"), (lgd_regressor(spark, root), "lgd_prediction"),
-              (ead_regressor(spark, root), "ead_prediction")]
+    table = training_table(spark, root)
+    trainers = [pd_regressor, lgd_regressor, ead_regressor]
+    scored = _at_once(spark, [partial(train, spark, root, table) for train in trainers])
+    return line_up_predictions(list(zip(scored, ["pd_prediction", "lgd_prediction", "ead_prediction"])))
+
+
+def line_up_predictions(frames: list[tuple[DataFrame, str]]) -> DataFrame:
+    """Predictions of several models by run and account, a column each, and how many are there."""
     out = None
     for df, name in frames:
         df = df.select(*KEYS, F.col("prediction").alias(name))
@@ -137,17 +207,17 @@ def combined_risk_predictions(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("models_present", present.cast("int"))
 
 
-def ecl_stage_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def ecl_stage_classifier(spark: SparkSession, root: str, table: TrainingTable | None = None,
+                         out: str | None = None) -> DataFrame:
     """Depth-6 decision tree for the impairment stage on the capped sample, stratified 80/20; held-out
     predictions (macro F1 saved)."""
-    table, num, txt = _training(spark, root, "StageOfECL")
-    data = table.join(capped_sample_rows(spark, root).select(*KEYS), KEYS)
-    data = smp.holdout_split(data, "StageOfECL", training_order(SEED), 0.2)
+    table = table or training_table(spark, root)
     out = out or output_dir(spark, "model_stage")
-    data.write.mode("overwrite").parquet(os.path.join(out, "_data"))
-    data = spark.read.parquet(os.path.join(out, "_data"))
-    model = ml.fit_tree_classifier(data.where(F.col("split") == "train"), num, txt, "StageOfECL", 6, SEED)
-    model.write().overwrite().save(os.path.join(out, "model"))
+    features = table.features("StageOfECL")
+    data = table.rows.where(F.col("StageOfECL").isNotNull()).join(capped_sample_rows(spark, root).select(*KEYS), KEYS)
+    data = _stored(smp.holdout_split(data, "StageOfECL", training_order(SEED), 0.2), os.path.join(out, "_data"))
+    model = ml.fit_tree_classifier(data.where(F.col("split") == "train"), *features, "StageOfECL", 6, SEED)
+    _save_model(spark, model, features, out)
     test = data.where(F.col("split") == "test")
     scored = model.transform(test).select(*KEYS, F.col("StageOfECL").cast("int").alias("actual"),
                                           F.col("prediction").cast("int").alias("prediction"))
@@ -155,59 +225,47 @@ def ecl_stage_classifier(spark: SparkSession, root: str, out: str | None = None)
     return scored
 
 
-def _stage3_data(spark: SparkSession, root: str):
-    raw, full = _wide_and_core(spark, root)
-    wide = full.select(*raw)
-    card = ml.string_cardinalities(wide)
-    num, txt = _selected(wide, "label", card, rules_for="PD")
-    data = wide.withColumn("label", F.when(stage_of() == 3, 1).otherwise(0))
-    data = smp.holdout_split(data, "label", training_order(SEED), 0.2)
-    return data, num, txt
+def _stage3_data(table: TrainingTable, out: str) -> DataFrame:
+    data = table.rows.withColumn("label", F.when(stage_of() == 3, 1).otherwise(0))
+    return _stored(smp.holdout_split(data, "label", training_order(SEED), 0.2), os.path.join(out, "_data"))
 
 
-def stage3_boosted_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Class-weighted boosted trees for stage-3 loans with early stopping on a validation part of the training
-    rows; held-out probabilities (ROC AUC, PR AUC, Brier and the 30 top features saved)."""
-    data, num, txt = _stage3_data(spark, root)
-    out = out or output_dir(spark, "model_stage3")
-    data.write.mode("overwrite").parquet(os.path.join(out, "_data"))
-    data = spark.read.parquet(os.path.join(out, "_data"))
-    train = data.where(F.col("split") == "train")
-    stats = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
-    if not stats["pos"] or stats["pos"] == stats["n"]:
-        raise ValueError("stage-3 training rows hold a single class")
-    p = stats["pos"] / stats["n"]
-    w = (1 - p) / p if p < 0.5 else 1.0
-    train = train.withColumns({
-        "weight": F.when(F.col("label") == 1, F.lit(w)).otherwise(F.lit(1.0)),
-        "is_validation": F.pmod(md5_prefix_int(F.concat_ws("|", "RunTimestamp", "AccountID")), F.lit(5)) == 0,
-    })
-    model = ml.fit_boosted_classifier(train, num, txt, "label", SEED, validation="is_validation", weight="weight")
-    model.write().overwrite().save(os.path.join(out, "model"))
-    test = data.where(F.col("split") == "test")
-    scored = ml.positive_probability(model.transform(test)).select(
+def _held_out_probabilities(model: PipelineModel, data: DataFrame, out: str) -> DataFrame:
+    scored = ml.positive_probability(model.transform(data.where(F.col("split") == "test"))).select(
         *KEYS, F.col("label").cast("int"), F.col("probability_1").alias("probability"))
-    scored.write.mode("overwrite").parquet(os.path.join(out, "test_predictions"))
-    scored = spark.read.parquet(os.path.join(out, "test_predictions"))
+    scored = _stored(scored, os.path.join(out, "test_predictions"))
     mt.binary_metrics(scored, score="probability").write.mode("overwrite").parquet(os.path.join(out, "metrics"))
-    spark.createDataFrame(ml.feature_importance(model, num, txt, 30), "feature string, gain double") \
-        .write.mode("overwrite").parquet(os.path.join(out, "top_features"))
     return scored
 
 
-def stage3_network_classifier(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def stage3_boosted_classifier(spark: SparkSession, root: str, table: TrainingTable | None = None,
+                              out: str | None = None) -> DataFrame:
+    """Class-weighted boosted trees for stage-3 loans with early stopping on a validation part of the training
+    rows; held-out probabilities (ROC AUC, PR AUC, Brier and the 30 top features saved)."""
+    table = table or training_table(spark, root)
+    out = out or output_dir(spark, "model_stage3")
+    features = table.features("PD")
+    data = _stage3_data(table, out)
+    train = ml.class_weights(data.where(F.col("split") == "train"))
+    part = F.pmod(md5_prefix_int(F.concat_ws("|", "RunTimestamp", "AccountID")), F.lit(5))
+    model = ml.fit_boosted_classifier(train.withColumn("is_validation", part == 0), *features, "label", SEED,
+                                      validation="is_validation", weight="weight")
+    _save_model(spark, model, features, out)
+    return _held_out_probabilities(model, data, out)
+
+
+def stage3_network_classifier(spark: SparkSession, root: str, table: TrainingTable | None = None,
+                              out: str | None = None) -> DataFrame:
     """Feed-forward network (128 and 64 hidden units) for stage-3 loans; held-out probabilities."""
-    data, num, txt = _stage3_data(spark, root)
+    table = table or training_table(spark, root)
     out = out or output_dir(spark, "model_stage3_network")
-    data.write.mode("overwrite").parquet(os.path.join(out, "_data"))
-    data = spark.read.parquet(os.path.join(out, "_data"))
-    model = ml.fit_network(data.where(F.col("split") == "train"), num, txt, "label", SEED)
+    data = _stage3_data(table, out)
+    train = data.where(F.col("split") == "train")
+    if train.select("label").distinct().count() < 2:
+        raise ValueError("the training rows hold a single class")
+    model = ml.fit_network(train, *table.features("PD"), "label", SEED)
     model.write().overwrite().save(os.path.join(out, "model"))
-    test = data.where(F.col("split") == "test")
-    scored = ml.positive_probability(model.transform(test)).select(
-        *KEYS, F.col("label").cast("int"), F.col("probability_1").alias("probability"))
-    mt.binary_metrics(scored, score="probability").write.mode("overwrite").parquet(os.path.join(out, "metrics"))
-    return scored
+    return _held_out_probabilities(model, data, out)
 
 
 def probability_calibration(spark: SparkSession, root: str) -> DataFrame:
@@ -218,70 +276,74 @@ def probability_calibration(spark: SparkSession, root: str) -> DataFrame:
     return cal.select(*KEYS, "label", "probability", "calibrated")
 
 
-def default_12m_classifier(spark: SparkSession, root: str, folds: int = 5, out: str | None = None) -> DataFrame:
-    """Twelve-month default classifier with customer-grouped folds: per-fold held-out ROC AUC with the mean and
-    population spread, and a refit on all rows saved as the model."""
-    from loanbook.operators import credit as cr
-    raw, full = _wide_and_core(spark, root)
-    rows = core.loan_rows(spark, root, core.all_sides("loan"))
-    lab = acc.tenor_fields(rows, acc.FRAME)
-    lab = acc.affordability(acc.repayments(acc.periodic_rates(lab, acc.FRAME), acc.FRAME))
-    lab = acc.loan_to_value(lab, acc.SQL).withColumn("StageOfECL", stage_of())
-    lab = cr.default_labels(lab).select(*KEYS, F.col("Default12M").alias("label"))
-    wide = full.select(*raw).join(lab, KEYS)
-    card = ml.string_cardinalities(full.select(*raw))
-    num, txt = _selected(full.select(*raw), "label", card, rules_for="PD")
-    data = smp.group_folds(wide, "CustomerID", folds)
+def default_12m_classifier(spark: SparkSession, root: str, table: TrainingTable | None = None,
+                           out: str | None = None, folds: int = 5, max_rounds: int = 60) -> DataFrame:
+    """Twelve-month default classifier, tried on customer-grouped folds and refitted on all rows.
+
+    Each fold is scored by a model of the others. How many rounds that model gets is tried out on the customers of the
+    next fold. The model saved is fitted on all rows for the mean number of rounds. Positives weigh more
+    throughout. One row per fold: held-out ROC AUC and rounds, with the mean and population spread of the AUCs and
+    the rounds of the final model. Folds whose training rows hold one class are left out.
+    """
+    table = table or training_table(spark, root)
     out = out or output_dir(spark, "model_default12m")
-    data.write.mode("overwrite").parquet(os.path.join(out, "_data"))
-    data = spark.read.parquet(os.path.join(out, "_data"))
-    results = []
-    for k in range(folds):
-        train, test = data.where(F.col("fold") != k), data.where(F.col("fold") == k)
-        if train.select("label").distinct().count() < 2 or test.limit(1).count() == 0:
-            continue
-        model = ml.fit_boosted_classifier(train, num, txt, "label", SEED, max_iter=30)
-        scored = ml.positive_probability(model.transform(test)) \
-            .select("label", F.col("probability_1").alias("score"))
-        m = mt.binary_metrics(scored).first()
-        results.append((k, int(m["n"]), int(m["positives"]), m["roc_auc"]))
+    features = table.features("PD")
+    data = table.rows.withColumn("label", F.col("Default12M"))
+    data = _stored(smp.group_folds(data, "CustomerID", folds), os.path.join(out, "_data"))
+    counts = {r["fold"]: (r["n"], r["positives"]) for r in
+              data.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("positives")).collect()}
+
+    def try_fold(fold: int) -> tuple | None:
+        stop = (fold + 1) % folds
+        others = [c for k, c in counts.items() if k is not None and k not in (fold, stop)]
+        if stop not in counts or not 0 < sum(p for _, p in others) < sum(n for n, _ in others):
+            return None
+        train = ml.class_weights(data.where(F.col("fold") != fold)).withColumn("is_validation", F.col("fold") == stop)
+        model = ml.fit_boosted_classifier(train, *features, "label", SEED, max_rounds, "is_validation", "weight")
+        scored = ml.positive_probability(model.transform(data.where(F.col("fold") == fold)), "score")
+        m = mt.binary_metrics(scored.select("label", "score")).first()
+        return fold, *counts[fold], m["roc_auc"], ml.rounds(model)
+
+    tried = _at_once(spark, [partial(try_fold, k) for k in sorted(k for k in counts if k is not None)])
+    results = [r for r in tried if r]
     aucs = [r[3] for r in results if r[3] is not None]
     mean = sum(aucs) / len(aucs) if aucs else None
     std = (sum((a - mean) ** 2 for a in aucs) / len(aucs)) ** 0.5 if aucs else None
-    if data.select("label").distinct().count() == 2:
-        ml.fit_boosted_classifier(data, num, txt, "label", SEED, max_iter=30).write().overwrite() \
-            .save(os.path.join(out, "model"))
-    rows_out = [(k, n, p, a, mean, std) for k, n, p, a in results]
-    return spark.createDataFrame(rows_out, "fold int, test_rows long, positives long, roc_auc double, "
-                                           "mean_auc double, std_auc double")
+    final = sum(r[4] for r in results) // len(results) if results else None
+    if final:
+        model = ml.fit_boosted_classifier(ml.class_weights(data), *features, "label", SEED, final, weight="weight")
+        _save_model(spark, model, features, out)
+    report = spark.createDataFrame([(*r, mean, std, final) for r in results],
+                                   "fold int, test_rows long, positives long, roc_auc double, rounds int, "
+                                   "mean_auc double, std_auc double, final_rounds int")
+    return _stored(report, os.path.join(out, "metrics"))
 
 
 def balance_forecast_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Boosted-tree regressor for next-month balance over all account rows, ordered 80/20 split; held-out
-    predictions and residuals (RMSE and MAE saved)."""
+    predictions and residuals (RMSE and MAE saved).
+
+    The trees learn the change against the present balance, which is added back: a few very large
+    balances would otherwise share one histogram bin and get one forecast."""
     loans = core.loan_rows(spark, root, core.all_sides("loan"))
     deps = core.deposit_rows(spark, root, core.all_sides("deposit"))
     rows = loans.unionByName(deps, allowMissingColumns=True).drop("product_table")
-    raw = list(rows.columns)
-    data = acc.project_balance(rows).where(F.col("BalanceNextMonth").isNotNull())
-    drop = {"ACCOUNTID", "CUSTOMERID", "NUMBERID"}
-    feats = [c for c in raw if c.upper() not in drop and not c.upper().startswith("DATEOF")]
-    card = ml.string_cardinalities(rows.select(*[c for c in feats]))
-    data = ml.bucket_strings(data, [c for c in feats if card.get(c, 0) >= ml.HIGH_CARDINALITY])
-    num, txt = ml.usable_features(rows, feats)
-    n = data.count()
-    order = [F.col("DateOfPortfolio"), F.md5(F.concat_ws("|", "RunTimestamp", "AccountID", F.lit("7")))]
-    data = position_within(data, [], order, out="__pos") \
-        .withColumn("split", F.when(F.col("__pos") <= int(n * 0.8), "train").otherwise("test"))
     out = out or output_dir(spark, "model_balance")
-    data.write.mode("overwrite").parquet(os.path.join(out, "_data"))
-    data = spark.read.parquet(os.path.join(out, "_data"))
-    model = ml.fit_regressor(data.where(F.col("split") == "train"), num, txt, "BalanceNextMonth", seed=SEED)
-    model.write().overwrite().save(os.path.join(out, "model"))
+    data = _stored(ml.dates_as_days(acc.project_balance(rows).where(F.col("BalanceNextMonth").isNotNull())),
+                   os.path.join(out, "_rows"))
+    names = [c for c in rows.columns if c.upper() not in ml.ID_COLUMNS and not c.upper().startswith("DATEOF")]
+    card = ml.string_cardinalities(data.select(*names))
+    data = ml.bucket_strings(data, [c for c in names if card.get(c, 0) >= ml.HIGH_CARDINALITY])
+    features = ml.usable_features(data, names)
+    data = data.withColumn("BalanceChange", F.col("BalanceNextMonth") - F.col("AccountBalance"))
+    data = _stored(_by_portfolio_date(data), os.path.join(out, "_data"))
+    model = ml.fit_regressor(data.where(F.col("split") == "train"), *features, "BalanceChange", seed=SEED)
+    _save_model(spark, model, features, out)
     test = data.where(F.col("split") == "test")
     scored = model.transform(test).select(*KEYS, F.col("BalanceNextMonth").alias("actual"),
-                                          F.col("prediction").cast("double").alias("prediction"))
-    scored = scored.withColumn("residual", F.col("actual") - F.col("prediction"))
+                                          (F.col("AccountBalance") + F.col("prediction")).alias("prediction"))
+    scored = _stored(scored.withColumn("residual", F.col("actual") - F.col("prediction")),
+                     os.path.join(out, "test_predictions"))
     mt.regression_metrics(scored).write.mode("overwrite").parquet(os.path.join(out, "metrics"))
     return scored
 
@@ -302,11 +364,10 @@ def account_anomaly_scores(spark: SparkSession, root: str, trees: int = 100, sam
     path = output_dir(spark, "anomaly_scores")
     scores.write.mode("overwrite").parquet(path)
     scores = spark.read.parquet(path)
-    n = scores.count()
-    rank = -(-99 * n // 100)
-    cut = position_within(scores, [], [F.col("anomaly_score"), *[F.col(k) for k in KEYS]], out="__pos") \
-        .where(F.col("__pos") == rank).select("anomaly_score").first()
-    threshold = cut[0] if cut else float("inf")
+    score = F.col("anomaly_score")
+    found = kth_keys(scores, [], [F.floor(score * 4096)], [score, *[F.col(k) for k in KEYS]],
+                     lambda n: F.ceil(n * 99 / 100)).first()
+    threshold = found["cut"][0] if found else float("inf")
     return scores.select(*KEYS, "anomaly_score", (F.col("anomaly_score") > F.lit(threshold)).alias("is_anomaly"))
 
 
@@ -336,39 +397,42 @@ def account_segmentation(spark: SparkSession, root: str, k: int = 6, out: str |
     return scored.select(*KEYS, "segment", dist.alias("distance"))
 
 
-def train_model_suite(spark: SparkSession, root: str, advanced: bool = False) -> DataFrame:
-    """All trainers on shared inputs in basic (PD, LGD, EAD, RAROC, stage, anomaly, segments) or advanced
-    (stage-3 boosted and network, twelve-month default, balance forecast) mode; one table of metrics."""
+def train_model_suite(spark: SparkSession, root: str, advanced: bool = False, skip_heavy: bool = False,
+                      out: str | None = None) -> DataFrame:
+    """Train a suite of models on one shared training table and report them together.
+
+    The basic suite holds the PD, LGD, EAD and RAROC regressors, the stage tree and, unless ``skip_heavy``, anomaly
+    scores and segments. The advanced one holds both stage-3 classifiers (the network unless ``skip_heavy``), the
+    twelve-month default model and the balance forecast. Rows have a metric's value, or, with metric 'gain', one of
+    the up to 30 features of largest gain of a tree model. Each model's files are in a folder of its name in ``out``.
+    """
+    out = out or output_dir(spark, "model_suite")
+    table = training_table(spark, root)
+    regressors = {"pd_regressor": pd_regressor, "lgd_regressor": lgd_regressor, "ead_regressor": ead_regressor,
+                  "raroc_regressor": raroc_regressor, "ecl_stage_classifier": ecl_stage_classifier}
+    classifiers = {"stage3_boosted_classifier": stage3_boosted_classifier,
+                   "default_12m_classifier": default_12m_classifier}
+    trees = classifiers if advanced else regressors
+    networks = {"stage3_network_classifier": stage3_network_classifier} if advanced and not skip_heavy else {}
+    jobs = {name: partial(train, spark, root, table, os.path.join(out, name))
+            for name, train in {**trees, **networks}.items()}
+    if advanced:
+        jobs["balance_forecast_model"] = partial(balance_forecast_model, spark, root,
+                                                 os.path.join(out, "balance_forecast_model"))
+    _at_once(spark, list(jobs.values()))
     rows = []
-
-    def reg(name, df):
-        m = mt.regression_metrics(df).first()
-        rows.extend([(name, "r2", m["r2"]), (name, "mae", m["mae"]), (name, "rmse", m["rmse"]),
-                     (name, "test_rows", float(m["n"]))])
-
-    if not advanced:
-        reg("pd_regressor", pd_regressor(spark, root))
-        reg("lgd_regressor", lgd_regressor(spark, root))
-        reg("ead_regressor", ead_regressor(spark, root))
-        reg("raroc_regressor", raroc_regressor(spark, root))
-        f1 = mt.macro_f1(ecl_stage_classifier(spark, root)).first()
-        rows.append(("ecl_stage_classifier", "macro_f1", f1["macro_f1"]))
-        an = account_anomaly_scores(spark, root).agg(F.avg(F.col("is_anomaly").cast("double")).alias("r")).first()
-        rows.append(("account_anomaly_scores", "flagged_share", an["r"]))
-        seg = account_segmentation(spark, root).agg(F.countDistinct("segment").alias("k")).first()
-        rows.append(("account_segmentation", "segments", float(seg["k"])))
-    else:
-        b = mt.binary_metrics(stage3_boosted_classifier(spark, root), score="probability").first()
-        rows.extend([("stage3_boosted_classifier", "roc_auc", b["roc_auc"]),
-                     ("stage3_boosted_classifier", "pr_auc", b["pr_auc"])])
-        nn = mt.binary_metrics(stage3_network_classifier(spark, root), score="probability").first()
-        rows.extend([("stage3_network_classifier", "roc_auc", nn["roc_auc"]),
-                     ("stage3_network_classifier", "pr_auc", nn["pr_auc"])])
-        d = default_12m_classifier(spark, root).first()
-        if d is not None:
-            rows.extend([("default_12m_classifier", "mean_auc", d["mean_auc"]),
-                         ("default_12m_classifier", "std_auc", d["std_auc"])])
-        reg("balance_forecast_model", balance_forecast_model(spark, root))
-    return spark.createDataFrame([(m, k, float(v) if v is not None else None) for m, k, v in rows],
-                                 "model string, metric string, value double")
-
+    for name in jobs:
+        metrics = spark.read.parquet(os.path.join(out, name, "metrics")).first()
+        per_fold = {"fold", "test_rows", "positives", "roc_auc", "rounds"} if name == "default_12m_classifier" else set()
+        for metric, value in (metrics.asDict() if metrics else {}).items():
+            if metric not in per_fold and isinstance(value, (int, float)):
+                rows.append((name, metric, None, float(value)))
+        if name not in networks:
+            gains = tb.read_if_written(spark, os.path.join(out, name, "top_features"), "feature string, gain double")
+            rows += [(name, "gain", r["feature"], r["gain"]) for r in (gains.collect() if gains else [])]
+    if not advanced and not skip_heavy:
+        flagged = account_anomaly_scores(spark, root).agg(F.avg(F.col("is_anomaly").cast("double"))).first()[0]
+        segments = account_segmentation(spark, root).agg(F.count_distinct("segment")).first()[0]
+        rows += [("account_anomaly_scores", "flagged_share", None, flagged),
+                 ("account_segmentation", "segments", None, float(segments))]
+    return spark.createDataFrame(rows, "model string, metric string, feature string, value double")

@@ -45,8 +45,8 @@ def test_positions_equal_those_of_a_full_sort(rows):
 def test_the_kth_key_parts_each_group_after_k_rows(rows, k):
     data, df = rows
     cuts = kth_keys(df, ["g"], smp.hash_steps(F.col("digest")), order(), lambda n: F.lit(k))
-    assert {r["g"]: r["cut"]["k1"] for r in cuts.collect()} == {
-        g: number for g, number, _ in data if _places(data)[number] == k}
+    places = _places(data)
+    assert {r["g"]: r["cut"]["k1"] for r in cuts.collect()} == {g: i for g, i, _ in data if places[i] == k}
 
 
 def test_steps_may_start_with_another_column(rows):
