@@ -88,3 +88,19 @@ def test_changed_input_files_change_their_digest(spark, tmp_path):
     assert model_jobs.inputs_digest(spark, str(tmp_path)) == before
     spark.range(1).coalesce(1).write.mode("append").parquet(str(tmp_path / f"{names[-1]}.parquet"))
     assert model_jobs.inputs_digest(spark, str(tmp_path)) != before
+
+
+def test_the_suite_reports_metrics_and_gains_of_each_model(spark, tmp_path, monkeypatch):
+    """Stand-ins write made-up metrics where the trainers would."""
+    def trainer(spark, root, table, out):
+        assert table == "shared"
+        spark.createDataFrame([(9, 0.5, None)], "n long, mae double, r2 double").write.parquet(f"{out}/metrics")
+        spark.createDataFrame([("Age", 0.7)], "feature string, gain double").write.parquet(f"{out}/top_features")
+
+    names = ["pd_regressor", "lgd_regressor", "ead_regressor", "raroc_regressor", "ecl_stage_classifier"]
+    for name in names:
+        monkeypatch.setattr(model_jobs, name, trainer)
+    monkeypatch.setattr(model_jobs, "training_table", lambda spark, root: "shared")
+    rows = model_jobs.train_model_suite(spark, "", skip_heavy=True, out=str(tmp_path)).collect()
+    expected = [("n", None, 9.0), ("mae", None, 0.5), ("gain", "Age", 0.7)]
+    assert sorted(map(str, map(tuple, rows))) == sorted(str((n, *e)) for n in names for e in expected)
