@@ -20,11 +20,15 @@ from loanbook.sources import tables as tb
 STREAM_COLUMNS = ["RunTimestamp", "AccountID", "AccountType", "AccountBalance", "ArrearsDays", "DateOfPortfolio"]
 
 
-def delivery_stream(spark: SparkSession, paths: dict[str, str], files_per_batch: int = 1) -> DataFrame:
-    """One stream of product rows from the delivery folders of the four products (declared schemas)."""
+def delivery_stream(spark: SparkSession, paths: dict[str, str], bytes_per_batch: int = 1 << 28) -> DataFrame:
+    """One stream of product rows from the delivery folders of the four products (declared schemas).
+
+    A batch takes up to ``bytes_per_batch`` of new files of each product, one file at least: every batch opens and
+    commits all state and writes the totals, so a batch per file would take longer the more files there are.
+    """
     streams = []
     for table, path in paths.items():
-        reader = spark.readStream.schema(tb.SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(tb.SCHEMAS[table]).option("maxBytesPerTrigger", bytes_per_batch)
         if os.path.isfile(path):
             # A single delivered file: stream it through a glob that matches only that file.
             path = path[:-1] + "[" + path[-1] + "]"

@@ -145,6 +145,19 @@ def test_stream_restart_does_not_double_count(spark, root):
         assert a["total_balance"] == pytest.approx(b["total_balance"], rel=1e-9)
 
 
+def test_small_deliveries_share_a_batch(spark, root):
+    out = fresh()
+    paths = {t: os.path.join(out, t) for t in tb.PRODUCT_TABLES}
+    for t, path in paths.items():
+        tb.read_table(spark, root, t).repartition(3).write.parquet(path)
+    query = run_totals.start_run_totals(spark, paths, os.path.join(out, "totals"), os.path.join(out, "ckpt"))
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 0
+    counts = {r["AccountType"]: r["n"] for r in spark.read.parquet(os.path.join(out, "totals"))
+              .groupBy("AccountType").agg(F.sum("accounts").alias("n")).collect()}
+    assert counts == {r["AccountType"]: r["count"] for r in tb.products(spark, root).groupBy("AccountType").count().collect()}
+
+
 def test_binary_metrics_match_brute_force(spark):
     rng = np.random.default_rng(3)
     scores = np.round(rng.random(300), 2)
