@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from loanbook.plans import frame_jobs
 from loanbook.sources import tables as tb
 
 
@@ -26,3 +27,9 @@ def test_repeats_count_once_in_each_product(spark, tmp_path):
     assert sorted((r["product_table"], str(r["AccountID"])) for r in rows) == [
         ("business_loans", "2"), ("retail_loans", "1"), ("retail_loans", "2"), ("retail_loans", "None")]
     assert tb.loans(spark, str(tmp_path)).columns == ["RunTimestamp", "AccountID"]
+
+
+def test_customer_measures_of_the_frame_profile_read_the_accounts_once_more(spark, sf001):
+    enriched = frame_jobs.enrich_portfolio(frame_jobs.frame_rows(spark, sf001))
+    steps = enriched._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation \[[^\]]*OffsetFlag", steps)) == 2
