@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from loanbook.plans import frame_jobs
+from loanbook.plans import frame_jobs, model_jobs
 from loanbook.sources import tables as tb
 
 
@@ -33,3 +33,8 @@ def test_customer_measures_of_the_frame_profile_read_the_accounts_once_more(spar
     enriched = frame_jobs.enrich_portfolio(frame_jobs.frame_rows(spark, sf001))
     steps = enriched._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"Relation \[[^\]]*OffsetFlag", steps)) == 2
+
+
+def test_segments_are_fitted_on_stored_rows(spark, sf001, tmp_path):
+    segments = model_jobs.account_segmentation(spark, sf001, out=str(tmp_path))
+    assert segments.inputFiles() and all(str(tmp_path) in file for file in segments.inputFiles())
