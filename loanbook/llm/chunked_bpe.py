@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.packing import byte_bpe, ranks_file
-from loanbook.llm.rows import packed, unpacked, whole_text
+from loanbook.llm.rows import hand_over_fewer_texts, packed, unpacked, whole_text
 from loanbook.sources.tables import read_table
 
 #: Chunks end where so many leading bits of a rolling hash over 16 bytes are zero, every 1,024 bytes on average.
@@ -164,6 +164,7 @@ def decode_ids(docs: DataFrame, ranks: str | None = None) -> DataFrame:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """The number of tokens of every document, and digests of its ids and of the text they decode to."""
     path = ranks_file()
+    hand_over_fewer_texts(spark)
     in_decimal = F.arrow_udf(lambda lists: _joined(lists, _vocabulary(path)[1], ","), "string")
     encoded = encode_texts(read_table(spark, root, "documents").select("doc_id", "text"), path)
     return decode_ids(encoded.drop("text"), path).select(

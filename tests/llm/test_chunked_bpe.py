@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from loanbook.llm import chunked_bpe
 from loanbook.llm.chunked_bpe import ChunkEncoder, chunk_ends, decode_ids, encode_texts, token_digests
 from loanbook.llm.packing import byte_bpe, ranks_file
 
@@ -82,3 +83,15 @@ def test_odd_texts(spark, documents):
     lists = spark.createDataFrame([(1, None), (2, []), (3, [120, 447]), (4, [64, None])], "doc_id long, token_ids array<int>")
     broken = tokenizer().decode([120, 447], skip_special_tokens=False)  # the second id stands for part of a character
     assert [r.decoded for r in decode_ids(lists).orderBy("doc_id").collect()] == ["", "", broken, None]
+
+
+def test_texts_are_handed_over_in_small_batches(spark, documents, tmp_path):
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    documents([(1, "one")]).write.parquet(str(tmp_path / "documents.parquet"))
+    try:
+        spark.conf.set(name, 10_000)
+        assert chunked_bpe.token_digests(spark, str(tmp_path)).first()["n_tokens"] == 1
+        assert int(spark.conf.get(name)) <= 1000
+    finally:
+        spark.conf.set(name, before)
