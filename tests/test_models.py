@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
 import pytest
@@ -79,6 +80,24 @@ def test_trainers_share_one_stored_table(spark, sf001, tmp_path):
     assert table.rows.count() == table.rows.select("RunTimestamp", "AccountID").distinct().count()
 
 
+def test_the_sample_is_filtered_from_the_shared_table(spark, tmp_path, capsys):
+    """Sampling neither joins nor shuffles the stored rows; those without a key or a target don't train."""
+    rows = [("r1", i if i % 10 else None, i / 200 if i % 7 else None) for i in range(200)]
+    schema = "RunTimestamp string, AccountID long, PD double"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    sample = model_jobs.sampled_rows(model_jobs.TrainingTable(stored, {}), "PD")
+
+    def digest(row):
+        return hashlib.md5("|".join(str(v) for v in (*row[:2], model_jobs.SEED) if v is not None).encode()).hexdigest()
+
+    first = sorted(rows, key=lambda row: (digest(row), row[1] is not None, row[1]))[:30]
+    assert {tuple(r) for r in sample.collect()} == {r for r in first if None not in r}
+    sample.explain()
+    plan = capsys.readouterr().out
+    assert "Scan" in plan and "Join" not in plan and "Exchange" not in plan
+
+
 def test_changed_input_files_change_their_digest(spark, tmp_path):
     """Six made-up tables of one column stand for the extracts."""
     names = [*model_jobs.tb.LOAN_TABLES, *model_jobs.core.SIDE_COLUMNS]
