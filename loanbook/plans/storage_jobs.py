@@ -7,7 +7,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.session import output_dir
@@ -126,29 +126,24 @@ def write_run_extracts(spark: SparkSession, root: str, out: str | None = None) -
     table's delivered columns in order, repeats written once; rewriting a run replaces its files.
     Returns rows and columns written per run and table."""
     out = out or output_dir(spark, "extracts")
-    stats, writes = [], []
+    writes = []
     for t in tb.EXTRACT_TABLES:
         df = tb.read_table(spark, root, t)
         cols = [f.name for f in tb.SCHEMAS[t].fields if f.name in df.columns]
         rows = df.select(*cols).distinct()
-        counts = rows.groupBy("RunTimestamp").agg(F.count(F.lit(1)).alias("rows_written"))
-        counts = counts.select("RunTimestamp", F.lit(t).alias("table_name"), "rows_written",
-                               F.lit(len(cols)).alias("columns_written"))
-        path = os.path.join(out, "_stats", t)
-        counts.write.mode("overwrite").parquet(path)
-        counts = spark.read.parquet(path)
-        for (run,) in counts.select("RunTimestamp").collect():
-            writes.append((rows.where(F.col("RunTimestamp") == run), os.path.join(out, run, f"{t}.csv")))
-        stats.append(counts)
+        writes += [(run, t, rows, len(cols)) for (run,) in df.select("RunTimestamp").distinct().collect()]
+
+    def write(run: str, table: str, rows: DataFrame, columns: int) -> tuple[str, str, int, int]:
+        # Rows are counted while they are written: another pass would shuffle the whole extract again.
+        written = Observation()
+        counted = rows.where(F.col("RunTimestamp") == run).observe(written, F.count(F.lit(1)).alias("rows"))
+        write_extract(counted, os.path.join(out, run, f"{table}.csv"))
+        return run, table, written.get["rows"], columns
+
     # One Spark job per (run, table) folder; the jobs are independent, so they are submitted concurrently.
     with ThreadPoolExecutor(max_workers=8) as pool:
-        for f in [pool.submit(write_extract, df, path) for df, path in writes]:
-            f.result()
-    result = stats[0]
-    for s in stats[1:]:
-        result = result.unionByName(s)
-    return result
-
+        stats = list(pool.map(lambda job: write(*job), writes))
+    return spark.createDataFrame(stats, "RunTimestamp string, table_name string, rows_written long, columns_written int")
 
 
 def mixed_accounts(spark: SparkSession, root: str) -> DataFrame:

@@ -128,3 +128,14 @@ def test_defaulted_class_needs_both_tests(spark):
         "0d InterestNotBoughtToAccount", "3 StageOfECL", "1d ExpectedCreditLoss")
     got = [r.DefaultedExposureClass for r in cr.impairment(df, acc.FRAME).collect()]
     assert got == ["Other Defaulted Property < 0.2", None, "Other Defaulted Property > 0.2"]
+
+
+def test_extracts_are_counted_as_they_are_written(spark, tmp_path):
+    """Repeats count once, and nothing but the folders of the runs is written."""
+    for table in tb.EXTRACT_TABLES:
+        rows = [{"RunTimestamp": run, "AccountID": i} for run, n in (("a", 3), ("b", 5)) for i in range(n)] * 2
+        spark.createDataFrame(rows, tb.SCHEMAS[table]).write.parquet(tb.table_path(str(tmp_path / "in"), table))
+    stats = storage_jobs.write_run_extracts(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    assert {(r.RunTimestamp, r.table_name): r.rows_written for r in stats} == {
+        (run, table): n for run, n in (("a", 3), ("b", 5)) for table in tb.EXTRACT_TABLES}
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {"a", "b"}
