@@ -43,3 +43,7 @@ def dealt_out(df, capsys) -> bool:
 
 def test_top_groups_deal_out_accounts_by_size(spark, small_tasks, capsys):
     assert dealt_out(capital_jobs.top_rwa_groups(spark, small_tasks), capsys)
+
+
+def test_regions_deal_out_accounts_by_size(spark, small_tasks, capsys):
+    assert dealt_out(concentration_jobs.capital_by_region_scenario(spark, small_tasks), capsys)
