@@ -47,3 +47,8 @@ def test_top_groups_deal_out_accounts_by_size(spark, small_tasks, capsys):
 
 def test_regions_deal_out_accounts_by_size(spark, small_tasks, capsys):
     assert dealt_out(concentration_jobs.capital_by_region_scenario(spark, small_tasks), capsys)
+
+
+def test_scenarios_deal_out_accounts_by_size(spark, small_tasks, tmp_path):
+    capital_jobs.capital_scenarios_run(spark, small_tasks, out=str(tmp_path / "capital"))
+    assert len(list((tmp_path / "capital" / "_components").glob("part-*.parquet"))) > 8
