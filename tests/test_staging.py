@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from loanbook.functions.levels import Levels
 from loanbook.operators.customers import value_ranks
 from loanbook.plans import customer_jobs, warehouse_jobs
+from loanbook.sources import tables as tb
 
 
 def test_levels_add_columns_as_a_chain_does(spark):
@@ -49,3 +53,15 @@ def test_master_table_ranks_and_totals(spark, sf001):
     assert len(ranks) and (ranks["GroupExposureRank"] == ranks["GroupExposureRank_own"]).all()
     deposits = master[master["AccountType"].str.contains("Deposit")]
     assert (deposits["GroupExposureRank"].notna() == (deposits["TotalCustomerExposure"] > 0)).all()
+
+
+@pytest.mark.parametrize("stage, tables", [(warehouse_jobs.stage_loan_accounts, tb.LOAN_TABLES),
+                                           (warehouse_jobs.stage_deposit_accounts, tb.DEPOSIT_TABLES)])
+def test_staging_reads_only_its_own_products(spark, sf001, tmp_path, stage, tables):
+    """The extracts of the other products may be missing, and the customer measures stay the same."""
+    for table in [*tables, *tb.SIDE_TABLES]:
+        os.symlink(tb.table_path(sf001, table), tb.table_path(str(tmp_path), table))
+    columns = ["RunTimestamp", "AccountID", "GroupExposureRank", "TotalCustomerExposure", "AverageBaseRate"]
+    alone, among_all = (stage(spark, root).select(columns).toPandas().sort_values(columns[:2]).reset_index(drop=True)
+                        for root in (str(tmp_path), sf001))
+    pd.testing.assert_frame_equal(alone, among_all)
