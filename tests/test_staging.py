@@ -55,13 +55,49 @@ def test_master_table_ranks_and_totals(spark, sf001):
     assert (deposits["GroupExposureRank"].notna() == (deposits["TotalCustomerExposure"] > 0)).all()
 
 
+@pytest.fixture(scope="module")
+def extracts(spark, tmp_path_factory):
+    """Extracts of two runs, in which five customers hold loans and deposits."""
+    root = str(tmp_path_factory.mktemp("extracts"))
+    for table in tb.EXTRACT_TABLES:
+        product = table in tb.PRODUCT_TABLES
+        first = 100 * tb.PRODUCT_TABLES.index(table) if product else 0
+        rows = [{"RunTimestamp": run, "AccountID": first + i} for run in ("run 1", "run 2") for i in range(20 if product else 400)]
+        for row in rows:
+            i = row["AccountID"]
+            row |= {"AccountType": tb.PRODUCT_NAME[table], "CustomerID": i % 5, "AccountBalance": 1000.0 * i + 1,
+                    "MarketValue": 3000.0 * i + 7, "InterestRate": 4.0} if product else {}
+            row |= {"AdvancePct": 0.1} if table == "simulated_parameters" else {}
+            row |= {"BaseRate": float(i % 7)} if table == "ftp_inputs" else {}
+        spark.createDataFrame(rows, tb.SCHEMAS[table]).coalesce(1).write.parquet(tb.table_path(root, table))
+    return root
+
+
 @pytest.mark.parametrize("stage, tables", [(warehouse_jobs.stage_loan_accounts, tb.LOAN_TABLES),
                                            (warehouse_jobs.stage_deposit_accounts, tb.DEPOSIT_TABLES)])
-def test_staging_reads_only_its_own_products(spark, sf001, tmp_path, stage, tables):
+def test_staging_reads_only_its_own_products(spark, extracts, tmp_path, stage, tables):
     """The extracts of the other products may be missing, and the customer measures stay the same."""
     for table in [*tables, *tb.SIDE_TABLES]:
-        os.symlink(tb.table_path(sf001, table), tb.table_path(str(tmp_path), table))
+        os.symlink(tb.table_path(extracts, table), tb.table_path(str(tmp_path), table))
     columns = ["RunTimestamp", "AccountID", "GroupExposureRank", "TotalCustomerExposure", "AverageBaseRate"]
     alone, among_all = (stage(spark, root).select(columns).toPandas().sort_values(columns[:2]).reset_index(drop=True)
-                        for root in (str(tmp_path), sf001))
+                        for root in (str(tmp_path), extracts))
+    assert len(alone) == 80 and alone["TotalCustomerExposure"].notna().all()
     pd.testing.assert_frame_equal(alone, among_all)
+
+
+def test_published_rows_are_read_back_without_a_shuffle(spark, tmp_path, capsys):
+    """Also where Spark takes the names of the runs for too large to send to every task."""
+    mart = spark.createDataFrame([("run 1", 1), ("run 2", 2), ("run 2", 3)], "RunTimestamp string, AccountID long")
+    path = str(tmp_path / "mart")
+    warehouse_jobs.publish(mart, path, mart)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        back = warehouse_jobs.publish(mart.where("AccountID = 3"), path, mart.where("AccountID > 1"))
+        back.explain()
+        plan = capsys.readouterr().out
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [tuple(row) for row in back.collect()] == [("run 2", 3)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
